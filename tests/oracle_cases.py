@@ -2,7 +2,10 @@
 with the key columns that identify a row."""
 
 from tillroll.jobs import analyses as A
+from tillroll.operators import customers as C
 from tillroll.operators import kpis, reports, shares, trends
+from tillroll.operators import products as P
+from tillroll.operators import shops as S
 from tillroll.plans import sales_lines as SL
 
 CASES = {
@@ -39,4 +42,62 @@ CASES = {
         reports.SALES_CUBE_SQL,
         ["region_name", "channel", "category", "grouping_id"],
     ),
+    "product_performance": (A.product_performance, P.PRODUCT_PERFORMANCE_SQL, ["product_id"]),
+    "top_products_per_category": (
+        A.top_products_per_category,
+        P.TOP_PRODUCTS_PER_CATEGORY_SQL,
+        ["category", "product_id"],
+    ),
+    "abc_product_classes": (A.abc_product_classes, P.ABC_PRODUCT_CLASSES_SQL, ["product_id"]),
+    "new_product_launch_sales": (A.new_product_launch_sales, P.NEW_PRODUCT_LAUNCH_SALES_SQL, ["product_id"]),
+    "return_rate_by_category": (A.return_rate_by_category, P.RETURN_RATE_BY_CATEGORY_SQL, ["category"]),
+    "discount_share_by_category": (
+        A.discount_share_by_category,
+        P.DISCOUNT_SHARE_BY_CATEGORY_SQL,
+        ["category"],
+    ),
+    "promo_code_performance": (A.promo_code_performance, P.PROMO_CODE_PERFORMANCE_SQL, ["promo_code"]),
+    "shop_performance": (A.shop_performance, S.SHOP_PERFORMANCE_SQL, ["shop_id"]),
+    "shop_category_performance": (
+        A.shop_category_performance,
+        S.SHOP_CATEGORY_PERFORMANCE_SQL,
+        ["shop_id", "category"],
+    ),
+    "like_for_like_growth": (A.like_for_like_growth, S.LIKE_FOR_LIKE_GROWTH_SQL, ["shop_id"]),
+    "sales_per_floor_area": (A.sales_per_floor_area, S.SALES_PER_FLOOR_AREA_SQL, ["shop_id", "year"]),
+    "void_rate_by_shop": (A.void_rate_by_shop, S.VOID_RATE_BY_SHOP_SQL, ["shop_id", "till_no"]),
+    "payment_mix_by_shop": (A.payment_mix_by_shop, S.PAYMENT_MIX_BY_SHOP_SQL, ["shop_id", "payment_type"]),
+    "shop_daily_sales": (A.shop_daily_sales, S.SHOP_DAILY_SALES_SQL, ["shop_id", "sale_date"]),
+    "month_to_date_sales": (A.month_to_date_sales, S.MONTH_TO_DATE_SALES_SQL, ["shop_id", "sale_date"]),
+    "customer_category_mix": (
+        A.customer_category_mix,
+        C.CUSTOMER_CATEGORY_MIX_SQL,
+        ["customer_id", "category"],
+    ),
+    "category_customer_reach": (
+        A.category_customer_reach,
+        C.CATEGORY_CUSTOMER_REACH_SQL,
+        ["segment", "category"],
+    ),
+    "segment_performance": (A.segment_performance, C.SEGMENT_PERFORMANCE_SQL, ["segment"]),
+    "rfm_segments": (A.rfm_segments, C.RFM_SEGMENTS_SQL, ["customer_id"]),
+    "customer_lifetime_summary": (
+        A.customer_lifetime_summary,
+        C.CUSTOMER_LIFETIME_SUMMARY_SQL,
+        ["customer_id"],
+    ),
+    "cohort_retention": (A.cohort_retention, C.COHORT_RETENTION_SQL, ["cohort_month", "month_offset"]),
+    "new_vs_returning_sales": (
+        A.new_vs_returning_sales,
+        C.NEW_VS_RETURNING_SALES_SQL,
+        ["year_month", "customer_type"],
+    ),
+    "lapsed_customers": (A.lapsed_customers, C.LAPSED_CUSTOMERS_SQL, ["customer_id"]),
+    "multi_shop_customers": (A.multi_shop_customers, C.MULTI_SHOP_CUSTOMERS_SQL, ["shop_count"]),
+    "top_customers_per_shop": (
+        A.top_customers_per_shop,
+        C.TOP_CUSTOMERS_PER_SHOP_SQL,
+        ["shop_id", "customer_id"],
+    ),
+    "interpurchase_gap": (A.interpurchase_gap, C.INTERPURCHASE_GAP_SQL, ["segment"]),
 }

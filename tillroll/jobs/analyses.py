@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import kpis, reports, shares, trends
+from tillroll.operators import customers, kpis, products, reports, shares, shops, trends
+from tillroll.plans.ingest import clean_receipts
 from tillroll.plans.sales_lines import load_sales_lines
 from tillroll.sources.readers import PosTables
 
@@ -123,3 +124,118 @@ def sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     tables = PosTables(spark, root)
     return reports.sales_cube(load_sales_lines(tables, receipt_extras=("channel",)), tables.shops)
+
+
+# Products
+def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_performance(_sales(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return products.top_products_per_category(_sales(spark, root), n=5)
+
+
+def abc_product_classes(spark: SparkSession, root: str) -> DataFrame:
+    return products.abc_product_classes(_sales(spark, root))
+
+
+def new_product_launch_sales(spark: SparkSession, root: str) -> DataFrame:
+    tables = PosTables(spark, root)
+    return products.new_product_launch_sales(load_sales_lines(tables), tables.products)
+
+
+def return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return products.return_rate_by_category(_sales(spark, root))
+
+
+def discount_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return products.discount_share_by_category(_sales(spark, root, line_extras=("discount_amount",)))
+
+
+def promo_code_performance(spark: SparkSession, root: str) -> DataFrame:
+    return products.promo_code_performance(
+        _sales(spark, root, line_extras=("discount_amount", "promo_code"))
+    )
+
+
+# Shops
+def shop_performance(spark: SparkSession, root: str) -> DataFrame:
+    return shops.shop_performance(_sales(spark, root))
+
+
+def shop_category_performance(spark: SparkSession, root: str) -> DataFrame:
+    return shops.shop_category_performance(_sales(spark, root))
+
+
+def like_for_like_growth(spark: SparkSession, root: str) -> DataFrame:
+    tables = PosTables(spark, root)
+    return shops.like_for_like_growth(load_sales_lines(tables), tables.shops, year=2024)
+
+
+def sales_per_floor_area(spark: SparkSession, root: str) -> DataFrame:
+    tables = PosTables(spark, root)
+    return shops.sales_per_floor_area(load_sales_lines(tables), tables.shops)
+
+
+def void_rate_by_shop(spark: SparkSession, root: str) -> DataFrame:
+    tables = PosTables(spark, root)
+    return shops.void_rate_by_shop(clean_receipts(tables.receipts, tables.shops))
+
+
+def payment_mix_by_shop(spark: SparkSession, root: str) -> DataFrame:
+    return shops.payment_mix_by_shop(_sales(spark, root, receipt_extras=("payment_type",)))
+
+
+def shop_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return shops.shop_daily_sales(_sales(spark, root))
+
+
+def month_to_date_sales(spark: SparkSession, root: str) -> DataFrame:
+    return shops.month_to_date_sales(_sales(spark, root))
+
+
+# Customers
+def customer_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_category_mix(_sales(spark, root))
+
+
+def category_customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    return customers.category_customer_reach(_sales(spark, root), "2024-01-01", "2025-01-01")
+
+
+def segment_performance(spark: SparkSession, root: str) -> DataFrame:
+    return customers.segment_performance(_sales(spark, root))
+
+
+def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return customers.rfm_segments(_sales(spark, root), "2025-01-01 00:00:00")
+
+
+def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    tables = PosTables(spark, root)
+    return customers.customer_lifetime_summary(load_sales_lines(tables), tables.members)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cohort_retention(_sales(spark, root))
+
+
+def new_vs_returning_sales(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_vs_returning_sales(_sales(spark, root))
+
+
+def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
+    tables = PosTables(spark, root)
+    return customers.lapsed_customers(load_sales_lines(tables), tables.members, "2025-01-01 00:00:00", 180)
+
+
+def multi_shop_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.multi_shop_customers(_sales(spark, root))
+
+
+def top_customers_per_shop(spark: SparkSession, root: str) -> DataFrame:
+    return customers.top_customers_per_shop(_sales(spark, root), n=10)
+
+
+def interpurchase_gap(spark: SparkSession, root: str) -> DataFrame:
+    return customers.interpurchase_gap(_sales(spark, root))
