@@ -2,6 +2,7 @@
 with the key columns that identify a row."""
 
 from tillroll.jobs import analyses as A
+from tillroll.operators import baskets as B
 from tillroll.operators import customers as C
 from tillroll.operators import kpis, reports, shares, trends
 from tillroll.operators import products as P
@@ -100,4 +101,11 @@ CASES = {
         ["shop_id", "customer_id"],
     ),
     "interpurchase_gap": (A.interpurchase_gap, C.INTERPURCHASE_GAP_SQL, ["segment"]),
+    "basket_size_distribution": (A.basket_size_distribution, B.BASKET_SIZE_DISTRIBUTION_SQL, ["basket_size"]),
+    "basket_penetration": (A.basket_penetration, B.BASKET_PENETRATION_SQL, ["year", "category"]),
+    "category_pair_affinity": (
+        A.category_pair_affinity,
+        B.CATEGORY_PAIR_AFFINITY_SQL,
+        ["category_a", "category_b"],
+    ),
 }

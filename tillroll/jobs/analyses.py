@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers, kpis, products, reports, shares, shops, trends
+from tillroll.operators import baskets, customers, kpis, products, reports, shares, shops, trends
 from tillroll.plans.ingest import clean_receipts
 from tillroll.plans.sales_lines import load_sales_lines
 from tillroll.sources.readers import PosTables
@@ -239,3 +239,24 @@ def top_customers_per_shop(spark: SparkSession, root: str) -> DataFrame:
 
 def interpurchase_gap(spark: SparkSession, root: str) -> DataFrame:
     return customers.interpurchase_gap(_sales(spark, root))
+
+
+# Baskets
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.basket_size_distribution(_sales(spark, root))
+
+
+def basket_penetration(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.basket_penetration(_sales(spark, root))
+
+
+def category_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.category_pair_affinity(_sales(spark, root))
+
+
+def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequent_product_sets(_sales(spark, root), min_support=0.002)
+
+
+def product_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.product_association_rules(_sales(spark, root), min_support=0.002, min_confidence=0.05)
