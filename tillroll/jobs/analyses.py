@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, kpis, products, reports, shares, shops, trends
+from tillroll.operators import approx, baskets, customers, kpis, products, reports, shares, shops, trends
+from tillroll.plans import identity
 from tillroll.plans.ingest import clean_receipts
 from tillroll.plans.sales_lines import load_sales_lines
 from tillroll.sources.readers import PosTables
@@ -260,3 +261,25 @@ def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def product_association_rules(spark: SparkSession, root: str) -> DataFrame:
     return baskets.product_association_rules(_sales(spark, root), min_support=0.002, min_confidence=0.05)
+
+
+# Approximate analyses
+def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_daily(_sales(spark, root))
+
+
+def approx_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_rfm_segments(_sales(spark, root), "2025-01-01 00:00:00")
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(_sales(spark, root))
+
+
+def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_basket_value_quantiles(_sales(spark, root))
+
+
+# Members
+def member_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return identity.member_identity_groups(PosTables(spark, root).members)
