@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, baskets, customers, kpis, products, reports, shares, shops, trends
+from tillroll.operators import approx, baskets, customers, kpis, models, products, reports, shares, shops, trends
 from tillroll.plans import identity
 from tillroll.plans.ingest import clean_receipts
 from tillroll.plans.sales_lines import load_sales_lines
@@ -283,3 +283,17 @@ def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # Members
 def member_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return identity.member_identity_groups(PosTables(spark, root).members)
+
+
+# Models
+def customer_cluster_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_cluster_segments(_sales(spark, root), k=5)
+
+
+def next_year_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.next_year_sales_forecast(_sales(spark, root))
+
+
+def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    tables = PosTables(spark, root)
+    return models.repeat_purchase_propensity(load_sales_lines(tables), tables.members, "2024-01-01", "2024-07-01")
