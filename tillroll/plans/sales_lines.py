@@ -24,6 +24,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tillroll.functions.columns import clean_label
 from tillroll.functions.joins import left_lookup
@@ -44,6 +53,25 @@ SALES_COLUMNS = [
 ]
 
 
+# Schema of the written sales-line table: the sales columns plus the
+# partition column ``sale_month`` ('yyyy-MM').
+SALES_SCHEMA = StructType(
+    [
+        StructField("receipt_id", LongType()),
+        StructField("line_no", IntegerType()),
+        StructField("sold_at", TimestampNTZType()),
+        StructField("shop_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("segment", StringType()),
+        StructField("product_id", LongType()),
+        StructField("category", StringType()),
+        StructField("quantity", IntegerType()),
+        StructField("amount", DecimalType(12, 2)),
+        StructField("sale_month", StringType()),
+    ]
+)
+
+
 def product_categories(products: DataFrame) -> DataFrame:
     """product_id -> cleaned category."""
     return products.select("product_id", clean_label("category").alias("category"))
