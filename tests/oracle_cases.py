@@ -2,6 +2,11 @@
 with the key columns that identify a row."""
 
 from tillroll.jobs import analyses as A
+from tillroll.jobs import incremental as INC
+from tillroll.jobs import ingest as ING
+from tillroll.plans import incremental as INCP
+from tillroll.plans import members as MEM
+from tillroll.plans import quality as Q
 from tillroll.operators import baskets as B
 from tillroll.operators import customers as C
 from tillroll.operators import kpis, reports, shares, trends
@@ -108,4 +113,23 @@ CASES = {
         B.CATEGORY_PAIR_AFFINITY_SQL,
         ["category_a", "category_b"],
     ),
+    "receipt_ingest": (ING.receipt_ingest, Q.CLEAN_RECEIPTS_SQL, ["receipt_id"]),
+    "receipt_line_ingest": (ING.receipt_line_ingest, Q.CLEAN_LINES_SQL, ["receipt_id", "line_no"]),
+    "sales_line_build": (ING.sales_line_build, SL.SALES_LINE_BUILD_SQL, ["receipt_id", "line_no"]),
+    "member_upsert": (ING.member_upsert, MEM.MEMBER_UPSERT_SQL, ["customer_id"]),
+    "data_quality_report": (ING.data_quality_report, Q.DATA_QUALITY_REPORT_SQL, ["table_name", "check_name"]),
+    "header_line_reconciliation": (
+        ING.header_line_reconciliation,
+        Q.HEADER_LINE_RECONCILIATION_SQL,
+        ["receipt_id"],
+    ),
+    "late_arrival_restatement": (ING.late_arrival_restatement, Q.LATE_ARRIVAL_RESTATEMENT_SQL, ["year_month"]),
+    "report_export": (ING.report_export, shares.MONTHLY_SALES_SHARE_SQL, ["year_month"]),
+    "incremental_receipt_load": (
+        INC.incremental_receipt_load,
+        SL.SALES_LINE_BUILD_SQL,
+        ["receipt_id", "line_no"],
+    ),
+    "kpi_monthly_refresh": (INC.kpi_monthly_refresh, INCP.KPI_MONTHLY_SQL, ["shop_id", "year_month"]),
+    "nightly_refresh": (INC.nightly_refresh, INCP.KPI_MONTHLY_SQL, ["shop_id", "year_month"]),
 }
