@@ -37,13 +37,22 @@ def receipt_totals(sales: DataFrame) -> DataFrame:
 def time_frame_filter(sales: DataFrame, start=None, end=None, column: str = "sold_at") -> DataFrame:
     """Rows with ``start <= column < end``; either bound may be None (open).
 
-    The comparison is on the raw column, so it reaches the Parquet scan (and
-    partition pruning when the table is partitioned by a derived month)."""
+    The comparison is on the raw column, so it reaches the Parquet scan of a
+    written sales-line table.  When the frame still carries that table's
+    ``sale_month`` partition column, the bounds are also stated on it, which
+    prunes whole month folders.  (On the raw tables the bound stays above the
+    pick of each receipt's latest state: filtering earlier could keep an
+    out-of-frame receipt's older state.)"""
     out = sales
+    prune = column == "sold_at" and "sale_month" in sales.columns
     if start is not None:
         out = out.filter(F.col(column) >= _ts(start))
+        if prune:
+            out = out.filter(F.col("sale_month") >= F.date_format(_ts(start), "yyyy-MM"))
     if end is not None:
         out = out.filter(F.col(column) < _ts(end))
+        if prune:
+            out = out.filter(F.col("sale_month") <= F.date_format(_ts(end), "yyyy-MM"))
     return out
 
 
