@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions import joins, quantiles
 from tillroll.functions.quantiles import percentile_disc
 from tillroll.operators import approx, baskets, customers
 from tillroll.plans.identity import member_identity_groups
@@ -90,7 +91,13 @@ def _disc(values, q):
     return values[max(math.ceil(q * len(values)), 1) - 1]
 
 
-def test_banded_percentile_is_exact_with_a_hot_group(spark):
+@pytest.mark.parametrize("broadcast_bound", [None, 0])
+def test_banded_percentile_is_exact_with_a_hot_group(spark, monkeypatch, broadcast_bound):
+    if broadcast_bound is not None:
+        # Force the shuffled join taken when there are too many groups to broadcast.
+        monkeypatch.setattr(
+            quantiles, "broadcast_if_small", lambda df: joins.broadcast_if_small(df, max_rows=broadcast_bound)
+        )
     rng = random.Random(3)
     rows = [("hot", rng.randint(0, 500)) for _ in range(20000)]  # many ties in one large group
     rows += [("cold", rng.random() * 1000) for _ in range(301)]
@@ -98,6 +105,7 @@ def test_banded_percentile_is_exact_with_a_hot_group(spark):
     df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double")
     qs = {"p10": 0.1, "p50": 0.5, "p99": 0.99, "p100": 1.0}
     got = {r.g: r for r in percentile_disc(df, "v", qs, by=("g",)).collect()}
+    assert set(got) == {"hot", "cold", "one"}
     for group in ("hot", "cold", "one"):
         values = [float(v) for g, v in rows if g == group]
         for name, q in qs.items():
@@ -154,3 +162,9 @@ def test_basket_quantiles_ranks_within_one_percent(sales_tiny):
             target = max(math.ceil(q * len(vs)), 1)
             ranks = [i + 1 for i, v in enumerate(vs) if v == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_broadcast_if_small_checks_the_row_bound(spark):
+    df = spark.range(10)
+    assert joins.broadcast_if_small(df, max_rows=10)[1]
+    assert not joins.broadcast_if_small(df, max_rows=9)[1]

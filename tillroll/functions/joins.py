@@ -34,3 +34,21 @@ def left_lookup(
     # key) rather than a literal, so the optimizer keeps it as a join key.
     salted_right = right.withColumn("_salt", F.coalesce(F.col(key) * 0, F.lit(0)).cast("long"))
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
+
+
+# Most rows a join side may hold to be broadcast by the helper below.  A
+# broadcast copy goes to every executor, so the bound is on rows, checked
+# before the plan is built, not on what the data happens to hold today.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``(df marked for broadcast, True)`` when ``df`` holds at most
+    ``max_rows`` rows, else ``(df, False)`` so the join shuffles both sides
+    (adaptive execution then splits skewed partitions).
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large side; pass a frame that is cheap to read again (a dimension table
+    or a checkpointed result)."""
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(df), True) if small else (df, False)

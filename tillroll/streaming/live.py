@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import MICROS_PER_HOUR, MONEY, event_time, hour_start, ratio, wall_micros
+from tillroll.functions.joins import broadcast_if_small
 from tillroll.plans import ingest
 from tillroll.plans.incremental import ReceiptLoader, read_month_table, replace_months
 from tillroll.plans.members import MEMBER_COLUMNS, merge_member_changes
@@ -56,12 +57,12 @@ def receipt_line_totals(lines: DataFrame) -> DataFrame:
 def completed_arrivals(receipts: DataFrame, shops: DataFrame, grace_hours: int = 2) -> DataFrame:
     """Valid completed receipt rows with their hour window and whether they
     arrived within the grace period.  Works on a stream or a static frame."""
-    known = shops.select("shop_id", F.lit(True).alias("_shop"))
+    known, _ = broadcast_if_small(shops.select("shop_id", F.lit(True).alias("_shop")))
     rows = (
         ingest.normalise_receipts(receipts)
         .filter(F.col("status") == "completed")
         .filter(F.col("sold_at").isNotNull() & (F.col("sold_at") <= F.col("received_at")))
-        .join(F.broadcast(known), "shop_id")
+        .join(known, "shop_id")
         .drop("_shop")
     )
     start = wall_micros("sold_at") - F.pmod(wall_micros("sold_at"), F.lit(MICROS_PER_HOUR))
