@@ -168,3 +168,26 @@ def test_broadcast_if_small_checks_the_row_bound(spark):
     df = spark.range(10)
     assert joins.broadcast_if_small(df, max_rows=10)[1]
     assert not joins.broadcast_if_small(df, max_rows=9)[1]
+
+
+@pytest.mark.parametrize("bands", [1, 3, 64])
+def test_running_total_desc_matches_a_full_sort(spark, bands):
+    """The banded running total equals a running sum over one full sort,
+    with many tied values (ties fall in one band and order by the key),
+    negative values and a single-row value."""
+    from decimal import Decimal
+
+    from tillroll.functions.ranking import running_total_desc
+
+    rng = random.Random(7)
+    values = [Decimal(rng.choice([5, 5, 5, 12, 40, -3, 0])) + Decimal("0.25") for _ in range(300)]
+    values.append(Decimal("999.99"))
+    rows = [(i, v) for i, v in enumerate(values)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "id long, v decimal(12,2)").repartition(5)
+    got = {r["id"]: r["cum"] for r in running_total_desc(df, "v", "id", "cum", bands=bands).collect()}
+    expected, acc = {}, Decimal(0)
+    for i, v in sorted(rows, key=lambda r: (-r[1], r[0])):
+        acc += v
+        expected[i] = acc
+    assert got == expected

@@ -1,17 +1,17 @@
 """Product analyses: performance, best sellers, Pareto classes, launches,
 returns, discounts and promotion codes.
 
-Products are a fixed-size dimension (a few thousand rows), so windows that
-order all products run over already aggregated rows of bounded count.
+Windows run within a category or over value bands of products, never over
+all products in one task: a catalogue can grow to millions of products.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, clean_label, money_sum, pct
-from tillroll.functions.ranking import with_rank, with_share
+from tillroll.functions.ranking import running_total_desc, with_rank, with_share
 from tillroll.plans.sales_lines import over_sales_lines
 
 
@@ -53,13 +53,9 @@ def abc_product_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> D
         .filter(F.col("sales") > 0)
     )
     total = per_product.select(F.sum("sales")).scalar()
-    running = Window.orderBy(F.col("sales").desc(), F.col("product_id").asc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    cum = F.sum("sales").over(running)
     before = F.col("_cum") - F.col("sales")
     return (
-        per_product.withColumn("_cum", cum)
+        running_total_desc(per_product, "sales", "product_id", "_cum")
         .withColumn("cum_share_pct", pct(F.col("_cum"), total))
         .withColumn(
             "abc_class",
