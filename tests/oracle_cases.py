@@ -32,6 +32,11 @@ CASES = {
     "peak_weekday": (A.peak_weekday, shares.PEAK_WEEKDAY_SQL, ["weekday_no"]),
     "monthly_sales_share": (A.monthly_sales_share, shares.MONTHLY_SALES_SHARE_SQL, ["year_month"]),
     "peak_month": (A.peak_month, shares.PEAK_MONTH_SQL, ["year_month"]),
+    "channel_monthly_share": (
+        A.channel_monthly_share,
+        shares.CHANNEL_MONTHLY_SHARE_SQL,
+        ["year_month", "channel"],
+    ),
     "peak_month_per_year": (A.peak_month_per_year, shares.PEAK_MONTH_PER_YEAR_SQL, ["year", "year_month"]),
     "category_sales_share": (A.category_sales_share, shares.CATEGORY_SALES_SHARE_SQL, ["category"]),
     "top_categories": (A.top_categories, shares.TOP_CATEGORIES_SQL, ["category"]),

@@ -72,6 +72,10 @@ def monthly_sales_share(spark: SparkSession, root: str) -> DataFrame:
     return shares.monthly_sales_share(_sales(spark, root))
 
 
+def channel_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    return shares.channel_monthly_share(_sales(spark, root, receipt_extras=("channel",)))
+
+
 def peak_month(spark: SparkSession, root: str) -> DataFrame:
     return shares.peak_month(_sales(spark, root))
 
