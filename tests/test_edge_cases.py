@@ -134,3 +134,41 @@ def test_time_frame_is_half_open(sales):
     framed = kpis.time_frame_filter(sales, "2023-08-01", "2023-09-01")
     assert sorted({r.receipt_id for r in framed.collect()}) == [3, 4, 5, 6, 7]
     assert kpis.time_frame_filter(sales, None, "2022-08-04").count() == 1
+
+
+def test_interpurchase_gap_matches_a_sort_of_each_history(spark):
+    """Gaps within a day, across days with none between, at equal sale
+    times and across the year end equal a plain sort of each customer's
+    receipts; anonymous receipts and single-receipt customers give none."""
+    import random
+    import statistics
+
+    rng = random.Random(11)
+    base = dt.datetime(2023, 12, 30, 8, 0)
+    rows, receipt = [], 0
+    # Made-up receipts for the test: one very frequent buyer, a few others.
+    for customer, count in ((1, 120), (2, 5), (3, 1), (None, 30)):
+        for _ in range(count):
+            receipt += 1
+            sold = base + dt.timedelta(minutes=rng.choice([0, 0, 30, 600, 1440, 4000]) * rng.randint(0, 3))
+            seg = "unknown" if customer is None else ("retail" if customer != 2 else "corporate")
+            for line in (1, 2):
+                rows.append((receipt, line, sold, 1, customer, seg, 10, "toys and gift", 1, Decimal("5")))
+    df = spark.createDataFrame(rows, COLUMNS).repartition(3)
+    got = {r["segment"]: r for r in customers.interpurchase_gap(df).collect()}
+
+    per_customer = {}
+    for r, _, sold, _, c, seg, *_ in rows:
+        if c is not None:
+            per_customer.setdefault((c, seg), set()).add((sold, r))
+    gaps = {}
+    for (c, seg), receipts in per_customer.items():
+        times = [t for t, _ in sorted(receipts)]
+        gaps.setdefault(seg, []).extend(((b - a).total_seconds() / 86400, c) for a, b in zip(times, times[1:]))
+    assert set(got) == {seg for seg, g in gaps.items() if g}
+    for seg, g in gaps.items():
+        days = sorted(d for d, _ in g)
+        assert got[seg]["gaps"] == len(days)
+        assert got[seg]["customers"] == len({c for _, c in g})
+        assert got[seg]["mean_gap_days"] == pytest.approx(statistics.fmean(days))
+        assert got[seg]["median_gap_days"] == pytest.approx(days[(len(days) + 1) // 2 - 1])
