@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import approx, baskets, customers, kpis, models, products, reports, shares, shops, trends
 from tillroll.plans import identity
 from tillroll.plans.ingest import clean_receipts
-from tillroll.plans.sales_lines import load_sales_lines
+from tillroll.plans.sales_lines import load_sales_lines, product_categories
 from tillroll.sources.readers import PosTables
 
 
@@ -255,8 +255,16 @@ def basket_penetration(spark: SparkSession, root: str) -> DataFrame:
     return baskets.basket_penetration(_sales(spark, root))
 
 
+def catalogue_categories(tables: PosTables) -> list[str]:
+    """Every category label a sales line can carry: the cleaned labels of
+    the product dimension and ``unknown`` (missing or unmatched products)."""
+    labels = product_categories(tables.products).select("category").distinct()
+    return sorted({r[0] for r in labels.collect()} | {"unknown"})
+
+
 def category_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
-    return baskets.category_pair_affinity(_sales(spark, root))
+    tables = PosTables(spark, root)
+    return baskets.category_pair_affinity(load_sales_lines(tables), catalogue_categories(tables))
 
 
 def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -291,7 +299,8 @@ def member_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 # Models
 def customer_cluster_segments(spark: SparkSession, root: str) -> DataFrame:
-    return models.customer_cluster_segments(_sales(spark, root), k=5)
+    tables = PosTables(spark, root)
+    return models.customer_cluster_segments(load_sales_lines(tables), k=5, categories=catalogue_categories(tables))
 
 
 def next_year_sales_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -49,18 +49,23 @@ def category_baskets(sales: DataFrame) -> DataFrame:
     )
 
 
-def category_pair_affinity(sales: DataFrame) -> DataFrame:
+def category_pair_affinity(sales: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Support, confidence and lift of every ordered pair of categories
     bought on the same receipt.
 
     Pairs are counted as a co-occurrence matrix in one aggregation: one
     count per category and one per unordered pair of categories, each a
     conditional count over the baskets.  Nothing is emitted per pair per
-    receipt, and partial aggregation sums the counts map-side.  The category
-    list is read first; it is a product attribute and bounded by the
-    product catalogue."""
+    receipt, and partial aggregation sums the counts map-side.
+
+    ``categories`` lists the labels to count (a superset is fine: pairs
+    never bought together are left out).  Pass the product dimension's
+    labels, a read of a small table; without it the labels are read from
+    ``sales``, which costs a pass over the sales lines."""
     baskets = category_baskets(sales)
-    cats = sorted(r[0] for r in baskets.select(F.explode("categories")).distinct().collect())
+    if categories is None:
+        categories = [r[0] for r in baskets.select(F.explode("categories")).distinct().collect()]
+    cats = sorted(set(categories))
     has = {c: F.array_contains("categories", F.lit(c)) for c in cats}
     pairs = [(a, b) for i, a in enumerate(cats) for b in cats[i + 1 :]]
     counts = baskets.agg(

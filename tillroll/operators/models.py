@@ -26,10 +26,15 @@ def _signed_log(c: F.Column) -> F.Column:
     return F.signum(c) * F.log1p(F.abs(c))
 
 
-def customer_features(sales: DataFrame, as_of: F.Column | None = None) -> DataFrame:
+def customer_features(
+    sales: DataFrame, as_of: F.Column | None = None, categories: list[str] | None = None
+) -> DataFrame:
     """Per identified customer: recency_days (to ``as_of``, default the day
     after the last sale in the data), frequency, monetary, average order
-    value, shops visited and the share of spend in each category."""
+    value, shops visited and the share of spend in each category.
+
+    ``categories`` fixes the category columns (pass the product dimension's
+    labels); without it they are read from ``sales``, an extra pass."""
     known = sales.filter(F.col("customer_id").isNotNull())
     if as_of is None:
         as_of = F.date_add(known.select(F.to_date(F.max("sold_at"))).scalar(), 1)
@@ -39,7 +44,9 @@ def customer_features(sales: DataFrame, as_of: F.Column | None = None) -> DataFr
         F.sum("amount").cast("double").alias("monetary"),
         F.count_distinct("shop_id").alias("shops"),
     )
-    cats = sorted(r[0] for r in known.select("category").distinct().collect())
+    if categories is None:
+        categories = [r[0] for r in known.select("category").distinct().collect()]
+    cats = sorted(set(categories))
     mix = known.groupBy("customer_id").pivot("category", cats).agg(F.sum("amount").cast("double"))
     share_cols = [
         F.coalesce(F.try_divide(F.col(f"`{c}`"), F.col("_spend")), F.lit(0.0)).alias(f"mix_{i}")
@@ -50,10 +57,12 @@ def customer_features(sales: DataFrame, as_of: F.Column | None = None) -> DataFr
     return base.join(mix, "customer_id").withColumn("aov", F.col("monetary") / F.col("frequency"))
 
 
-def customer_cluster_segments(sales: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+def customer_cluster_segments(
+    sales: DataFrame, k: int = 5, seed: int = 7, categories: list[str] | None = None
+) -> DataFrame:
     """Behavioural clusters of customers (k-means on standardised recency,
     frequency, spend, order value, shops and category mix)."""
-    features = customer_features(sales)
+    features = customer_features(sales, categories=categories)
     mix_cols = [c for c in features.columns if c.startswith("mix_")]
     prepared = features.select(
         "customer_id",
