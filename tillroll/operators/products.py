@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import MONEY, clean_label, money_sum, pct
 from tillroll.functions.ranking import running_total_desc, with_rank, with_share
 from tillroll.plans.sales_lines import over_sales_lines
+from tillroll.session import checkpoint_root
 
 
 def product_performance(sales: DataFrame) -> DataFrame:
@@ -45,12 +46,18 @@ def top_products_per_category(sales: DataFrame, n: int = 5) -> DataFrame:
 def abc_product_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
     """Pareto classes: products with positive sales sorted by sales; 'A'
     while the running sum before the product is below ``a_pct`` of the total,
-    then 'B' below ``b_pct``, else 'C'.  Thresholds compare exact decimals."""
+    then 'B' below ``b_pct``, else 'C'.  Thresholds compare exact decimals.
+
+    The per-product totals are checkpointed once, so finding the value
+    bands of the running total and the total itself read that small table
+    instead of the sales lines."""
+    checkpoint_root(sales.sparkSession)
     per_product = (
         sales.filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(money_sum("amount").alias("sales"))
         .filter(F.col("sales") > 0)
+        .checkpoint()
     )
     total = per_product.select(F.sum("sales")).scalar()
     before = F.col("_cum") - F.col("sales")
