@@ -191,3 +191,21 @@ def test_running_total_desc_matches_a_full_sort(spark, bands):
         acc += v
         expected[i] = acc
     assert got == expected
+
+
+def test_components_settle_on_a_long_chain(spark):
+    """A 60-node path (ids shuffled along it) ends in one component with
+    the smallest id; a round limit too small for it raises instead of
+    returning unfinished groups."""
+    from tillroll.plans.identity import connected_components
+
+    order = list(range(60))
+    random.Random(5).shuffle(order)
+    edges = [(a, b) for a, b in zip(order, order[1:])]
+    edges += [(b, a) for a, b in edges]
+    nodes = spark.createDataFrame([(i,) for i in range(60)] + [(1000,)], "id long")
+    edge_df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["id"]: r["component"] for r in connected_components(nodes, edge_df).collect()}
+    assert got == {**{i: 0 for i in range(60)}, 1000: 1000}
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, edge_df, max_rounds=1)

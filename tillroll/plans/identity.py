@@ -42,15 +42,22 @@ def star_edges(members: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, component) with component = smallest id reachable from id.
 
     Each round takes the smallest label over a node's neighbours, then jumps
-    each label to its own label.  Rounds repeat until no label changes."""
+    each label to its own label.  Rounds repeat until no label changes;
+    labels only ever decrease, so this always ends.  With ``max_rounds`` set,
+    a graph that needs more rounds raises an error instead of returning
+    groups that are not yet complete."""
     spark = nodes.sparkSession
     checkpoint_root(spark)
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
+        rounds += 1
         offered = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label"
         )
