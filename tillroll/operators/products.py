@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, clean_label, money_sum, pct
+from tillroll.functions.grains import with_orders_and_customers
 from tillroll.functions.ranking import running_total_desc, with_rank, with_share
 from tillroll.plans.sales_lines import over_sales_lines
 from tillroll.session import checkpoint_root
@@ -19,12 +20,11 @@ from tillroll.session import checkpoint_root
 def product_performance(sales: DataFrame) -> DataFrame:
     """Sales, units, orders, customers and share of each product; manual
     entries (NULL product) form one row."""
-    per_product = sales.groupBy("product_id", "category").agg(
-        money_sum("amount").alias("sales"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count_distinct("receipt_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+    per_product = with_orders_and_customers(
+        sales,
+        ["product_id", "category"],
+        {"sales": F.sum("amount"), "units": F.sum("quantity").cast("bigint")},
+    ).withColumn("sales", F.col("sales").cast(MONEY))
     return with_share(per_product).select(
         "product_id", "category", "sales", "units", "orders", "customers", "share_pct"
     )
@@ -148,17 +148,26 @@ def promo_code_performance(sales: DataFrame) -> DataFrame:
     ``sales`` must carry ``promo_code`` and ``discount_amount``.  Codes are
     compared trimmed and upper-cased; blank or missing codes are left out."""
     code = F.upper(F.trim("promo_code"))
-    return (
+    coded = (
         sales.withColumn("promo_code", code)
         .filter(F.col("promo_code").isNotNull() & (F.col("promo_code") != ""))
-        .groupBy("promo_code")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("receipt_id").alias("orders"),
-            money_sum("amount").alias("sales"),
-            F.sum(F.coalesce("discount_amount", F.lit(0))).cast(MONEY).alias("discount_value"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
+    )
+    totals = with_orders_and_customers(
+        coded,
+        ["promo_code"],
+        {
+            "lines": F.count(F.lit(1)),
+            "sales": F.sum("amount"),
+            "discount_value": F.sum(F.coalesce("discount_amount", F.lit(0))),
+        },
+    )
+    return totals.select(
+        "promo_code",
+        "lines",
+        "orders",
+        F.col("sales").cast(MONEY).alias("sales"),
+        F.col("discount_value").cast(MONEY).alias("discount_value"),
+        "customers",
     )
 
 

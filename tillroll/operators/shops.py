@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, money_sum, pct, ratio, year_month
+from tillroll.functions.grains import with_orders_and_customers
 from tillroll.functions.ranking import with_rank, with_share
 from tillroll.plans.sales_lines import over_sales_lines
 
 
 def shop_performance(sales: DataFrame) -> DataFrame:
     """Sales, orders, customers, order value, share and rank of each shop."""
-    per_shop = sales.groupBy("shop_id").agg(
-        money_sum("amount").alias("sales"),
-        F.count_distinct("receipt_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+    per_shop = with_orders_and_customers(sales, ["shop_id"], {"sales": F.sum("amount")}).withColumn(
+        "sales", F.col("sales").cast(MONEY)
     )
     return with_rank(with_share(per_shop.withColumn("aov", ratio("sales", "orders")))).select(
         "shop_id", "sales", "orders", "customers", "aov", "share_pct", "sales_rank"
