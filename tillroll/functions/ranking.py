@@ -1,9 +1,10 @@
 """Share-of-total and rank helpers.
 
-Shares divide by a grand total computed as an uncorrelated scalar subquery:
-Spark runs it once and inlines the value, so there is no join with a one-row
-table and no single-partition window over rows whose count grows with the
-data.  Ranks over a whole result use a window without partitioning, so they
+Shares divide by a grand total taken in the same plan: a global aggregate of
+the result (exactly one row) is broadcast and joined on, so the shuffle that
+builds the result is computed once and read again for the total, where a
+scalar subquery would run everything beneath the result a second time.  No
+single-partition window runs over rows whose count grows with the data.  Ranks over a whole result use a window without partitioning, so they
 are only applied to already aggregated, small results (weekdays, months,
 categories, shops).  A running total over rows whose count grows with the
 data (products, customers) uses ``running_total_desc``, which splits the
@@ -12,7 +13,7 @@ order into value bands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import pct
@@ -23,10 +24,23 @@ RUNNING_BANDS = 64
 BAND_ACCURACY = 10_000
 
 
+def with_grand_total(df: DataFrame, total: Column, name: str) -> DataFrame:
+    """Add column ``name`` holding ``total``, an aggregate over all rows of ``df``.
+
+    The aggregate has no grouping, so it is exactly one row whatever the size
+    of ``df``; broadcasting it is safe and the join keeps one output row per
+    row of ``df``."""
+    one_row = df.agg(total.alias(name))
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def with_share(df: DataFrame, value: str = "sales", out: str = "share_pct") -> DataFrame:
     """Add ``out`` = 100 * value / sum(value) over all rows of ``df``."""
-    total = df.select(F.sum(value)).scalar()
-    return df.withColumn(out, pct(F.col(value), total))
+    return (
+        with_grand_total(df, F.sum(value), "_total")
+        .withColumn(out, pct(F.col(value), F.col("_total")))
+        .drop("_total")
+    )
 
 
 def dense_share(df: DataFrame, value: str, by: list[str], out: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, pct, ratio
+from tillroll.functions.ranking import with_share
 from tillroll.plans.sales_lines import over_sales_lines
 
 
@@ -25,8 +26,7 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
     sizes = per_receipt.groupBy("basket_size").agg(
         F.count(F.lit(1)).alias("receipts"), F.avg(F.col("value").cast("double")).alias("avg_value")
     )
-    total = sizes.select(F.sum("receipts")).scalar()
-    return sizes.withColumn("share_pct", pct(F.col("receipts"), total))
+    return with_share(sizes, "receipts")
 
 
 def basket_penetration(sales: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, money_sum, pct, ratio, year_month
 from tillroll.functions.grains import with_orders_and_customers
-from tillroll.functions.ranking import with_rank, with_share
+from tillroll.functions.ranking import with_grand_total, with_rank, with_share
 from tillroll.plans.sales_lines import over_sales_lines
 
 
@@ -31,13 +31,12 @@ def shop_category_performance(sales: DataFrame) -> DataFrame:
     """Each shop's category mix against the chain's: share within the shop,
     the chain index (shop share / chain share) and the rank in the shop."""
     cells = sales.groupBy("shop_id", "category").agg(money_sum("amount").alias("sales"))
-    chain_total = cells.select(F.sum("sales")).scalar()
     in_shop = Window.partitionBy("shop_id")
     in_category = Window.partitionBy("category")
     return (
-        with_rank(cells, by=["shop_id"])
+        with_rank(with_grand_total(cells, F.sum("sales"), "_chain_total"), by=["shop_id"])
         .withColumn("share_pct", pct(F.col("sales"), F.sum("sales").over(in_shop)))
-        .withColumn("_chain_pct", pct(F.sum("sales").over(in_category), chain_total))
+        .withColumn("_chain_pct", pct(F.sum("sales").over(in_category), F.col("_chain_total")))
         .withColumn("chain_index", F.try_divide(F.col("share_pct"), F.col("_chain_pct")))
         .select("shop_id", "category", "sales", "share_pct", "chain_index", "sales_rank")
     )

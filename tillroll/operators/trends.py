@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, money_sum, pct, weekday_name, weekday_no, year_month
-from tillroll.functions.ranking import with_rank, with_share
+from tillroll.functions.ranking import with_grand_total, with_rank, with_share
 from tillroll.operators.kpis import time_frame_filter
 from tillroll.plans.sales_lines import over_sales_lines
 
@@ -101,11 +101,12 @@ def seasonality_index(sales: DataFrame) -> DataFrame:
     """Mean sales of each calendar month over the gap-free series, against
     the mean of all months (1.0 = no seasonal effect)."""
     series = monthly_series(sales).withColumn("month", F.month("month_start"))
-    overall = series.select(F.avg(F.col("sales").cast("double"))).scalar()
     return (
-        series.groupBy("month")
+        with_grand_total(series, F.avg(F.col("sales").cast("double")), "_overall")
+        .groupBy("month", "_overall")
         .agg(F.count(F.lit(1)).alias("months_observed"), F.avg(F.col("sales").cast("double")).alias("avg_sales"))
-        .withColumn("seasonal_index", F.try_divide(F.col("avg_sales"), overall))
+        .withColumn("seasonal_index", F.try_divide(F.col("avg_sales"), F.col("_overall")))
+        .drop("_overall")
     )
 
 
