@@ -24,13 +24,16 @@ RUNNING_BANDS = 64
 BAND_ACCURACY = 10_000
 
 
-def with_grand_total(df: DataFrame, total: Column, name: str) -> DataFrame:
-    """Add column ``name`` holding ``total``, an aggregate over all rows of ``df``.
+def with_grand_total(
+    df: DataFrame, total: Column, name: str, source: DataFrame | None = None
+) -> DataFrame:
+    """Add column ``name`` holding ``total``, an aggregate over all rows of
+    ``source`` (by default ``df`` itself).
 
     The aggregate has no grouping, so it is exactly one row whatever the size
-    of ``df``; broadcasting it is safe and the join keeps one output row per
+    of the data; broadcasting it is safe and the join keeps one output row per
     row of ``df``."""
-    one_row = df.agg(total.alias(name))
+    one_row = (df if source is None else source).agg(total.alias(name))
     return df.crossJoin(F.broadcast(one_row))
 
 
