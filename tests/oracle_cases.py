@@ -37,6 +37,11 @@ CASES = {
         shares.CHANNEL_MONTHLY_SHARE_SQL,
         ["year_month", "channel"],
     ),
+    "basket_value_by_daypart": (
+        A.basket_value_by_daypart,
+        shares.BASKET_VALUE_BY_DAYPART_SQL,
+        ["weekday_no", "daypart"],
+    ),
     "peak_month_per_year": (A.peak_month_per_year, shares.PEAK_MONTH_PER_YEAR_SQL, ["year", "year_month"]),
     "category_sales_share": (A.category_sales_share, shares.CATEGORY_SALES_SHARE_SQL, ["category"]),
     "top_categories": (A.top_categories, shares.TOP_CATEGORIES_SQL, ["category"]),

@@ -80,6 +80,21 @@ def test_shares_sum_to_100(sales):
     assert total == pytest.approx(100.0)
 
 
+def test_dayparts_take_hour_edges_and_count_each_receipt_once(sales):
+    rows = shares.basket_value_by_daypart(sales).collect()
+    cells = {(r.weekday_no, r.daypart): (r.orders, r.sales) for r in rows}
+    assert cells == {
+        (3, "morning"): (2, Decimal("450")),
+        (5, "evening"): (1, Decimal("50")),
+        (2, "night"): (1, Decimal("200")),
+        (3, "evening"): (1, Decimal("120")),
+        (7, "afternoon"): (2, Decimal("180")),
+        (5, "night"): (1, Decimal("100")),
+    }
+    assert sum(r.order_share_pct for r in rows) == pytest.approx(100.0)
+    assert {r.aov for r in rows if r.daypart == "afternoon"} == {90.0}
+
+
 def test_segment_performance_keeps_anonymous(sales):
     got = {r.segment: (r.sales, r.customers, r.repeat_rate_pct) for r in customers.segment_performance(sales).collect()}
     assert got["unknown"] == (Decimal("180.00"), 0, None)

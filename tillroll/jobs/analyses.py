@@ -76,6 +76,10 @@ def channel_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     return shares.channel_monthly_share(_sales(spark, root, receipt_extras=("channel",)))
 
 
+def basket_value_by_daypart(spark: SparkSession, root: str) -> DataFrame:
+    return shares.basket_value_by_daypart(_sales(spark, root))
+
+
 def peak_month(spark: SparkSession, root: str) -> DataFrame:
     return shares.peak_month(_sales(spark, root))
 
