@@ -27,6 +27,7 @@ CASES = {
         kpis.REPEAT_RATE_BY_REGISTRATION_SQL,
         ["year", "member_status"],
     ),
+    "channel_repeat_rate": (A.channel_repeat_rate, kpis.CHANNEL_REPEAT_RATE_SQL, ["year", "buyer_group"]),
     "registration_uplift": (A.registration_uplift, kpis.REGISTRATION_UPLIFT_SQL, None),
     "weekday_sales_share": (A.weekday_sales_share, shares.WEEKDAY_SALES_SHARE_SQL, ["weekday_no"]),
     "peak_weekday": (A.peak_weekday, shares.PEAK_WEEKDAY_SQL, ["weekday_no"]),

@@ -187,3 +187,33 @@ def test_interpurchase_gap_matches_a_sort_of_each_history(spark):
         assert got[seg]["customers"] == len({c for _, c in g})
         assert got[seg]["mean_gap_days"] == pytest.approx(statistics.fmean(days))
         assert got[seg]["median_gap_days"] == pytest.approx(days[(len(days) + 1) // 2 - 1])
+
+
+def test_channel_repeat_rate_groups_customers_by_any_web_order(spark):
+    # Made-up receipts for the test: customer 1 mixes shop and web orders,
+    # customer 2 buys twice in shops (one with no channel), customer 3 once
+    # online, and an anonymous web order is left out.
+    rows = [
+        (1, 1, "2023-01-05 10:00:00", 1, 1, " Store ", "10"),
+        (2, 1, "2023-02-05 10:00:00", 1, 1, "ONLINE", "20"),
+        (3, 1, "2023-03-05 10:00:00", 1, 2, "store", "30"),
+        (3, 2, "2023-03-05 10:00:00", 1, 2, "store", "30"),
+        (4, 1, "2023-04-05 10:00:00", 1, 2, None, "40"),
+        (5, 1, "2023-05-05 10:00:00", 1, 3, "click_collect", "50"),
+        (6, 1, "2023-06-05 10:00:00", 1, None, "online", "60"),
+        (7, 1, "2024-01-05 10:00:00", 1, 1, "store", "70"),
+    ]
+    sales = spark.createDataFrame(
+        [(r, n, dt.datetime.fromisoformat(t), s, c, ch, Decimal(a)) for r, n, t, s, c, ch, a in rows],
+        "receipt_id long, line_no int, sold_at timestamp_ntz, shop_id long, customer_id long, "
+        "channel string, amount decimal(12,2)",
+    )
+    got = {
+        (r.year, r.buyer_group): (r.customers, r.repeat_customers, r.repeat_rate_pct)
+        for r in kpis.channel_repeat_rate(sales).collect()
+    }
+    assert got == {
+        (2023, "web"): (2, 1, 50.0),
+        (2023, "shop_only"): (1, 1, 100.0),
+        (2024, "shop_only"): (1, 0, 0.0),
+    }

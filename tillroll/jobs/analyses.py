@@ -54,6 +54,10 @@ def repeat_rate_by_registration(spark: SparkSession, root: str) -> DataFrame:
     return kpis.repeat_rate_by_registration(load_sales_lines(tables), tables.members)
 
 
+def channel_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.channel_repeat_rate(_sales(spark, root, receipt_extras=("channel",)))
+
+
 def registration_uplift(spark: SparkSession, root: str) -> DataFrame:
     tables = PosTables(spark, root)
     return kpis.registration_uplift(load_sales_lines(tables), tables.members)

@@ -214,6 +214,52 @@ SELECT sum(amount) AS sales, count(DISTINCT receipt_id) AS orders,
 FROM sales_lines
 """)
 
+# Receipt channels that are ordered through the web shop.
+WEB_CHANNELS = ("online", "click_collect")
+
+
+def channel_repeat_rate(sales: DataFrame) -> DataFrame:
+    """Yearly repeat purchase rate of customers who ordered through the web
+    shop (online or click and collect) at least once in the year, against
+    customers who bought only in shops.
+
+    ``sales`` needs a ``channel`` column (the receipt's channel); a missing
+    channel counts as a shop sale.  Anonymous sales are left out.  Built in
+    two levels like the other per-customer measures: one row per (year,
+    customer), then one per (year, buyer group)."""
+    web = F.lower(F.trim("channel")).isin(*WEB_CHANNELS)
+    per_customer = (
+        sales.filter(F.col("customer_id").isNotNull())
+        .groupBy(F.year("sold_at").alias("year"), "customer_id")
+        .agg(
+            F.count_distinct("receipt_id").alias("orders"),
+            F.coalesce(F.max(web), F.lit(False)).alias("_web"),
+        )
+    )
+    return (
+        per_customer.groupBy(
+            "year", F.when(F.col("_web"), "web").otherwise("shop_only").alias("buyer_group")
+        )
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("orders") > 1).alias("repeat_customers"),
+        )
+        .withColumn("repeat_rate_pct", pct("repeat_customers", "customers"))
+    )
+
+
+CHANNEL_REPEAT_RATE_SQL = over_sales_lines("""
+, per_customer AS (
+  SELECT year(sold_at)::INT AS year, customer_id, count(DISTINCT receipt_id) AS orders,
+         coalesce(bool_or(lower(trim(channel)) IN ('online', 'click_collect')), false) AS web
+  FROM sales_lines_wide WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT year, CASE WHEN web THEN 'web' ELSE 'shop_only' END AS buyer_group,
+       count(*) AS customers, count(*) FILTER (WHERE orders > 1) AS repeat_customers,
+       100.0 * count(*) FILTER (WHERE orders > 1) / count(*) AS repeat_rate_pct
+FROM per_customer GROUP BY ALL
+""")
+
+
 REPEAT_PURCHASE_RATE_SQL = over_sales_lines("""
 , per_customer AS (
   SELECT customer_id, count(DISTINCT receipt_id) AS orders FROM sales_lines
