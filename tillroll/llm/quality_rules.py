@@ -94,16 +94,34 @@ def _covered(ordered: Column, mask: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2)))))
 
 
-def judge_lines(docs: DataFrame) -> DataFrame:
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents kept, with failing lines removed from ``text`` and ``n_chars`` to match."""
+    own = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
+    kinds = dict(docs.dtypes)
+    # The optimizer would copy the whole of the rules into a filter that it moves
+    # down; it leaves a filter above a column that depends on the partition.
+    return (
+        judge_lines(docs, row="row")
+        .withColumn("partition", F.spark_partition_id())
+        .where(F.col("kept") & (F.col("partition") >= 0))
+        .select(*(own.get(c, F.col("row")[c]).cast(kinds[c]).alias(c) for c in docs.columns))
+    )
+
+
+def judge_lines(docs: DataFrame, row: str | None = None) -> DataFrame:
     """One row per document with its measures, cleaned text and verdict.
 
     Columns: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``clean_text``,
     ``kept_share`` (of the word characters, in lines that pass) and ``kept``.
+    With ``row``, a column of that name holds the whole input row.
     """
+    carried = [row] if row else []
     text = F.coalesce(F.col("text"), F.lit(""))
-    split = docs.select("doc_id", text.alias("text")).select(
+    source = docs.select("doc_id", text.alias("text"), *(F.struct(*docs.columns).alias(c) for c in carried))
+    split = source.select(
         "doc_id",
+        *carried,
         "text",
         F.col("text").rlike(SUSPECT).alias("marked"),
         F.array_remove(F.split("text", GAP), "").alias("words"),
@@ -111,6 +129,7 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     )
     sized = split.select(
         "doc_id",
+        *carried,
         F.size("words").alias("n_words"),
         "words",
         F.expr("shiftleft(1L, length(bin(size(words)))) - 1L").alias("mask"),
@@ -135,6 +154,7 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     )
     measured = ordered.select(
         "doc_id",
+        *carried,
         F.col("n_words").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import quality_rules, sharding, simhash, url_filter
+from tillroll.llm import byte_pairs, decontaminate, quality_rules, quality_votes, repeats, sharding, simhash, url_filter
 from tillroll.llm.tables import read_corpus
 from tillroll.session import work_dir
 
+GOOD_SCORE = 0.3
 SHARDS = 40
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
@@ -45,3 +46,47 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_corpus(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the words that show it."""
+    return decontaminate.contaminated(
+        read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark")
+    )
+
+
+def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes seen earlier are removed."""
+    cut = repeats.cut_repeats(read_corpus(spark, root, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "cut.n_bytes",
+        F.coalesce(F.aggregate("cut.removed", F.lit(0).cast("long"), lambda n, run: n + run["length"]), F.lit(0)).alias("n_removed"),
+        F.size("cut.removed").cast("long").alias("n_spans"),
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labelled ones."""
+    docs = read_corpus(spark, root, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    voters = quality_votes.learn(docs, read_corpus(spark, root, "labels").where(~held_out))
+    return quality_votes.score(docs, voters).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    ranks = byte_pairs.read_ranks(byte_pairs.default_ranks())
+    encoded = byte_pairs.encode(read_corpus(spark, root, "documents").select("doc_id", "text"), ranks)
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

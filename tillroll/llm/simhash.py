@@ -227,3 +227,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return prints.join(rooted.join(ids, "root").select("print", "component_id"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest ``doc_id``.
+
+    Exact repeats of a row count once; rows without a ``doc_id`` stay.
+    """
+    groups = near_duplicates(docs)
+    if docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").head():
+        docs = docs.dropDuplicates()
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
