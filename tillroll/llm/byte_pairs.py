@@ -17,7 +17,7 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -98,8 +98,9 @@ class Merges:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((left >= 0) & (right >= 0) & (self.pairs[at] == pair), self.unions[at], NONE)
 
-    def encode(self, words: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Each word's ids as little-endian 32-bit integers."""
+        words = [text.encode("utf-8", "surrogatepass") for text in texts]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ids: list[bytes] = [b""] * len(words)
         for width, least in zip(WIDTHS, (0, *WIDTHS), strict=False):
@@ -146,8 +147,8 @@ class Merges:
 class _Words(dict):
     """Numbers of the words met so far; ``ids`` holds each one's ids."""
 
-    def __init__(self, merges: Merges):
-        self.merges, self.ids, self.new = merges, [], []
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode, self.ids, self.new = encode, [], []
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -156,7 +157,7 @@ class _Words(dict):
 
     def settle(self) -> None:
         """Encode the words met since the last call."""
-        self.ids += self.merges.encode([word.encode("utf-8", "surrogatepass") for word in self.new])
+        self.ids += self.encode(self.new)
         self.new = []
 
     def forget(self) -> None:
@@ -165,11 +166,13 @@ class _Words(dict):
             self.ids = []
 
 
-def encode_batches(batches: Iterator[list[str | None]], merges: Merges, pattern: str) -> Iterator[list[np.ndarray]]:
-    """The ids of every text."""
+def encode_batches(
+    batches: Iterator[list[str | None]], encode: Callable[[list[str]], list[bytes]], pattern: str = PATTERN
+) -> Iterator[list[np.ndarray]]:
+    """The ids of every text; ``encode`` is asked once for each distinct word."""
     split = regex.compile(pattern).findall
     split_ascii = re.compile(ASCII_PATTERN).findall if pattern == PATTERN else split
-    words = _Words(merges)
+    words = _Words(encode)
     for texts in batches:
         numbers = [
             np.fromiter(map(words.__getitem__, (split_ascii if text.isascii() else split)(text)), np.int32)
@@ -186,7 +189,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, nam
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in encode_batches(map(list, batches), shared.value, pattern):
+        for rows in encode_batches(map(list, batches), shared.value.encode, pattern):
             yield pd.Series(rows, dtype=object)
 
     return docs.withColumn(name, ids("text"))

@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, decontaminate, quality_rules, quality_votes, repeats, sharding, simhash, url_filter
+from tillroll.llm import (
+    byte_pairs,
+    chat,
+    decontaminate,
+    quality_rules,
+    quality_votes,
+    repeats,
+    sharding,
+    simhash,
+    token_files,
+    url_filter,
+)
 from tillroll.llm.tables import read_corpus
 from tillroll.session import work_dir
 
 GOOD_SCORE = 0.3
 SHARDS = 40
+END_ID = 2
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 
@@ -90,3 +102,20 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def coded_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Place, size and checksum of every document's token ids, read back from range-coded files."""
+    path = work_dir(spark, "llm", "ids", fresh=True)
+    token_files.write_ids(read_corpus(spark, root, "documents"), token_files.default_tokenizer(), END_ID, path)
+    return token_files.read_ids(spark, path).select(
+        "doc_id",
+        "start",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation's turns, repaired to a legal order of roles and rendered."""
+    return chat.repair(read_corpus(spark, root, "conversations"))
