@@ -26,13 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
+from tillroll.llm.tables import small_batches
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for ASCII texts, in the form that the standard library matches fastest.
 ASCII_PATTERN = (
     r" ?[A-Za-z]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
 )
 #: Distinct words whose ids a task keeps at once, not counting those of one batch.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 #: Words are merged together with others of up to the same of these lengths.
 WIDTHS = (4, 8, 12, 16, 24, 48)
 NONE = np.iinfo(np.int32).max
@@ -185,6 +187,7 @@ def encode_batches(
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, name: str = "ids") -> DataFrame:
     """``docs`` with the ids of ``text`` as an array in column ``name``."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Merges(ranks))
 
     @F.pandas_udf(ArrayType(IntegerType()))

@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import small_batches
+
 MIN_TILE = 5
 MIN_COVERAGE = 0.8
 BLOCK_CHARS = 8_000_000
@@ -153,6 +155,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``tiles`` with their ``item_start``, ``doc_start`` and ``length`` in words.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     kinds = dict(docs.dtypes) | dict(benchmark.dtypes)
     schema = (
         f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, coverage double, "

@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import small_batches
+
 MAX_LABELLED = 4_000
 LATENT = 48
 NEIGHBOURS = 15
@@ -111,6 +113,7 @@ class Voters:
 
 def learn(docs: DataFrame, labels: DataFrame) -> Voters:
     """Voters from a bounded sample of ``labels`` (``doc_id``, ``quality`` 0 or 1)."""
+    small_batches(docs.sparkSession)
     chosen = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
         .select("doc_id", F.col("quality").cast("double").alias("quality"))
@@ -136,6 +139,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Voters:
 
 def score(docs: DataFrame, voters: Voters) -> DataFrame:
     """``doc_id`` and ``score`` of every document: 0 to 1, higher for likelier label 1."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(voters)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

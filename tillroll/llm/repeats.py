@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from tillroll.llm.tables import shuffle_partitions, stored
+from tillroll.llm.tables import shuffle_partitions, small_batches, stored
 
 LENGTH = 100
 GRAM = 32
@@ -305,6 +305,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def cut_repeats(docs: DataFrame, name: str = "cut") -> DataFrame:
     """``docs`` with a column ``name`` of ``n_bytes``, ``kept`` (binary) and ``removed`` runs."""
+    small_batches(docs.sparkSession)
     numbered = _numbered(docs)
     texts = numbered.select(ROW, "text").where(F.col(ROW).isNotNull() & (F.octet_length("text") >= LENGTH))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

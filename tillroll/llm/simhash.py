@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillroll.llm.components import components
-from tillroll.llm.tables import shuffle_partitions, stored
+from tillroll.llm.tables import shuffle_partitions, small_batches, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -219,6 +219,7 @@ def near_prints(prints: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` of the group."""
+    small_batches(docs.sparkSession)
     prints = stored(docs.select("doc_id", fingerprints(F.col("text")).alias("print")), "fingerprints")
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     groups = components(near_prints(firsts.select("print"))).withColumnRenamed("node", "print")

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import work_dir
 
 
+BATCH_ROWS = 1_000
+
+
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the corpus folder, by any path that Spark's readers open."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -24,5 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks by at most ``BATCH_ROWS`` at a time, in this session from now on.
+
+    Spark's usual 10,000 rows are made for numbers; of texts they would fill a
+    worker's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import range_coder
 from tillroll.llm.byte_pairs import encode_batches
+from tillroll.llm.tables import small_batches
 
-#: Documents whose ids are packed together.
-BATCH_DOCS = 2_000
 RECORD = "part int, start long, n_ids long, docs binary, missing binary, sizes binary, blocks binary"
 
 
@@ -41,6 +40,7 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     ``tokenizer`` is the file of a byte-level BPE tokenizer of the ``tokenizers``
     library with fewer than 65,536 ids.  It encodes each distinct word once.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -60,9 +60,8 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
 
         def texts() -> Iterator[list[str | None]]:
             for batch in batches:
-                for at in range(0, len(batch), BATCH_DOCS):
-                    keys.append(batch["doc_id"].iloc[at : at + BATCH_DOCS])
-                    yield list(batch["text"].iloc[at : at + BATCH_DOCS])
+                keys.append(batch["doc_id"])
+                yield list(batch["text"])
 
         for rows in encode_batches(texts(), encode):
             own = keys.pop(0)
