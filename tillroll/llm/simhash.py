@@ -43,7 +43,7 @@ PIECE = 50_000
 #: Fingerprints that one task joins at a time, about.
 TASK_ROWS = 500_000
 #: Node pairs, or pairs of fingerprints, held in memory at once.
-FRONTIER = 1 << 20
+FRONTIER = 1 << 17
 
 
 def fingerprint(text: str | None) -> int:
