@@ -112,14 +112,15 @@ def test_banded_percentile_is_exact_with_a_hot_group(spark, monkeypatch, broadca
             assert got[group][name] == _disc(values, q), (group, name)
 
 
-def test_approx_distinct_within_five_percent(sales_tiny):
+def test_approx_distinct_within_five_percent(spark, data_dir):
+    sales = load_sales_lines(PosTables(spark, f"{data_dir}/sf0.1"))
     exact = {
         (r.shop_id, r.d): r.n
-        for r in sales_tiny.groupBy("shop_id", F.to_date("sold_at").alias("d"))
+        for r in sales.groupBy("shop_id", F.to_date("sold_at").alias("d"))
         .agg(F.count_distinct("customer_id").alias("n"))
         .collect()
     }
-    est = {(r.shop_id, r.sale_date): r.customers_estimate for r in approx.approx_distinct_customers_daily(sales_tiny).collect()}
+    est = {(r.shop_id, r.sale_date): r.customers_estimate for r in approx.approx_distinct_customers_daily(sales).collect()}
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert (est[k] == 0) if n == 0 else abs(est[k] - n) <= 0.05 * n

@@ -1,7 +1,8 @@
 """Analysis jobs over a delivery folder of raw tables.
 
 Each builds the sales lines lazily from the raw tables and applies one
-operator; nothing is collected or cached, so each job is one Spark plan.
+operator.  Most jobs are one lazy Spark plan; exact percentiles, banded running
+totals and models run smaller jobs first, to find their bounds or to learn.
 """
 
 from __future__ import annotations
@@ -271,8 +272,7 @@ def catalogue_categories(tables: PosTables) -> list[str]:
 
 
 def category_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
-    tables = PosTables(spark, root)
-    return baskets.category_pair_affinity(load_sales_lines(tables), catalogue_categories(tables))
+    return baskets.category_pair_affinity(_sales(spark, root))
 
 
 def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, pct, ratio
+from tillroll.functions.ranking import with_grand_total
 from tillroll.functions.ranking import with_share
 from tillroll.plans.sales_lines import over_sales_lines
 
@@ -49,49 +50,29 @@ def category_baskets(sales: DataFrame) -> DataFrame:
     )
 
 
-def category_pair_affinity(sales: DataFrame, categories: list[str] | None = None) -> DataFrame:
+def category_pair_affinity(sales: DataFrame) -> DataFrame:
     """Support, confidence and lift of every ordered pair of categories
     bought on the same receipt.
 
-    Pairs are counted as a co-occurrence matrix in one aggregation: one
-    count per category and one per unordered pair of categories, each a
-    conditional count over the baskets.  Nothing is emitted per pair per
-    receipt, and partial aggregation sums the counts map-side.
-
-    ``categories`` lists the labels to count (a superset is fine: pairs
-    never bought together are left out).  Pass the product dimension's
-    labels, a read of a small table; without it the labels are read from
-    ``sales``, which costs a pass over the sales lines."""
-    baskets = category_baskets(sales)
-    if categories is None:
-        categories = [r[0] for r in baskets.select(F.explode("categories")).distinct().collect()]
-    cats = sorted(set(categories))
-    has = {c: F.array_contains("categories", F.lit(c)) for c in cats}
-    pairs = [(a, b) for i, a in enumerate(cats) for b in cats[i + 1 :]]
-    counts = baskets.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(has[c]).alias(f"c{i}") for i, c in enumerate(cats)],
-        *[F.count_if(has[a] & has[b]).alias(f"p{k}") for k, (a, b) in enumerate(pairs)],
+    Receipts are first counted per set of categories.  Far fewer sets than
+    receipts occur, and only the sets are taken apart into pairs."""
+    sets = (
+        category_baskets(sales)
+        .groupBy(F.array_sort("categories").alias("categories"))
+        .agg(F.count(F.lit(1)).alias("receipts"))
     )
-    index = {c: i for i, c in enumerate(cats)}
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        for x, y in ((a, b), (b, a)):
-            entries.append(
-                F.struct(
-                    F.lit(x).alias("category_a"),
-                    F.lit(y).alias("category_b"),
-                    F.col(f"p{k}").alias("pair_receipts"),
-                    F.col(f"c{index[x]}").alias("a_receipts"),
-                    F.col(f"c{index[y]}").alias("b_receipts"),
-                )
-            )
-    if not entries:
-        return baskets.sparkSession.createDataFrame(
-            [], "category_a string, category_b string, pair_receipts bigint, support double, confidence double, lift double"
-        )
-    rows = counts.select("n", F.explode(F.array(*entries)).alias("e")).select("n", "e.*")
-    return rows.filter(F.col("pair_receipts") > 0).select(
+    single = sets.select(F.explode("categories").alias("category"), "receipts").groupBy("category")
+    single = single.agg(F.sum("receipts").alias("receipts"))
+    pairs = (
+        sets.select("categories", "receipts", F.explode("categories").alias("category_a"))
+        .select("category_a", "receipts", F.explode("categories").alias("category_b"))
+        .where("category_a <> category_b")
+        .groupBy("category_a", "category_b")
+        .agg(F.sum("receipts").alias("pair_receipts"))
+    )
+    with_a = pairs.join(single.toDF("category_a", "a_receipts"), "category_a")
+    with_both = with_a.join(single.toDF("category_b", "b_receipts"), "category_b")
+    return with_grand_total(with_both, F.sum("receipts"), "n", source=sets).select(
         "category_a",
         "category_b",
         "pair_receipts",

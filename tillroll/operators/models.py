@@ -15,10 +15,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, pct
+from tillroll.functions.ranking import with_grand_total
 from tillroll.operators.kpis import time_frame_filter
 
 
@@ -92,65 +93,74 @@ def customer_cluster_segments(
 
 
 def category_monthly_series(sales: DataFrame) -> DataFrame:
-    """(category, year, month, sales) for every category and every month of
-    the whole years the data covers, 0 where a category sold nothing."""
-    month_start = F.trunc(F.to_date("sold_at"), "month")
-    monthly = sales.groupBy("category", month_start.alias("month_start")).agg(F.sum("amount").alias("sales"))
-    span = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-    first_year = span.select(F.when(F.month("lo") == 1, F.year("lo")).otherwise(F.year("lo") + 1)).scalar()
-    last_year = span.select(F.when(F.month("hi") == 12, F.year("hi")).otherwise(F.year("hi") - 1)).scalar()
-    grid = (
-        monthly.select("category")
-        .distinct()
-        .select("category", F.explode(F.sequence(first_year, last_year)).alias("year"))
-        .select("category", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    )
-    keyed = monthly.select(
-        "category", F.year("month_start").alias("year"), F.month("month_start").alias("month"), "sales"
-    )
-    return grid.join(keyed, ["category", "year", "month"], "left").select(
-        "category", "year", "month", F.coalesce("sales", F.lit(0)).cast("double").alias("sales")
+    """(category, year, month, days, sales) for every category and every month
+    from the first to the last sale, 0 where a category sold nothing.  ``days``
+    is how much of the month the data covers."""
+    daily = sales.groupBy("category", F.to_date("sold_at").alias("day")).agg(F.sum("amount").alias("sales"))
+    month_start = F.trunc("day", "month")
+    monthly = daily.groupBy("category", month_start.alias("month_start")).agg(F.sum("sales").alias("sales"))
+    span = F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    months = F.sequence(F.trunc("span.lo", "month"), F.col("span.hi"), F.expr("INTERVAL 1 MONTH"))
+    calendar = with_grand_total(monthly.select("category").distinct(), span, "span", source=daily)
+    last_day = F.least(F.last_day("month_start"), F.col("span.hi"))
+    return (
+        calendar.select("category", "span", F.explode(months).alias("month_start"))
+        .join(monthly, ["category", "month_start"], "left")
+        .select(
+            "category",
+            F.year("month_start").alias("year"),
+            F.month("month_start").alias("month"),
+            (F.date_diff(last_day, F.greatest("month_start", "span.lo")) + 1).alias("days"),
+            F.coalesce("sales", F.lit(0)).cast("double").alias("sales"),
+        )
     )
 
 
 def next_year_sales_forecast(sales: DataFrame) -> DataFrame:
-    """Monthly sales forecast per category for the year after the last whole
-    year of data: the category's yearly total follows a least-squares trend
-    over the whole years, split over months by the category's average
-    seasonal profile.  With a single year the trend is flat."""
+    """Monthly sales forecast per category for the year after the last sale.
+
+    All months count, by the days they cover.  A month's season is its sales per
+    day against the category's mean.  A year's level is its sales per day with
+    the season taken out; a least-squares line through the levels, weighted by
+    days, gives the next year's level.  With a single year the level stays."""
     series = category_monthly_series(sales)
-    yearly = series.groupBy("category", "year").agg(F.sum("sales").alias("year_sales"))
-    next_year = series.select(F.max("year") + 1).scalar()
-    trend = yearly.groupBy("category").agg(
-        F.coalesce(F.regr_slope("year_sales", "year"), F.lit(0.0)).alias("slope"),
-        F.avg("year_sales").alias("mean_sales"),
-        F.avg("year").alias("mean_year"),
-        F.max_by("year_sales", "year").alias("last_year_sales"),
-    )
-    annual = trend.select(
-        "category",
-        F.greatest(F.col("mean_sales") + F.col("slope") * (next_year - F.col("mean_year")), F.lit(0.0)).alias(
-            "annual_forecast"
-        ),
-    )
-    shares = (
-        series.join(yearly, ["category", "year"])
-        .withColumn("_share", F.try_divide(F.col("sales"), F.col("year_sales")))
-        .groupBy("category", "month")
-        .agg(F.avg("_share").alias("season_share"))
-    )
-    last = series.join(series.select(F.max("year").alias("year")), "year").select(
-        "category", "month", F.col("sales").alias("last_year_sales")
+    category = Window.partitionBy("category")
+    seasons = (
+        series.groupBy("category", "month")
+        .agg(F.sum("sales").alias("_s"), F.sum("days").alias("_d"))
+        .withColumn("_mean", F.try_divide(F.sum("_s").over(category), F.sum("_d").over(category)))
+        .select("category", "month", F.coalesce(F.try_divide(F.col("_s") / F.col("_d"), "_mean"), F.lit(1.0)).alias("season"))
+    )
+    levels = (
+        series.join(seasons, ["category", "month"])
+        .groupBy("category", "year")
+        .agg(F.sum("days").alias("w"), F.try_divide(F.sum("sales"), F.sum(F.col("days") * F.col("season"))).alias("y"))
+        .where("y is not null")
+        .withColumn("x", F.col("year") - F.max("year").over(category) - 1)
+    )
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    sums = levels.groupBy("category").agg(
+        F.sum(w).alias("n"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
+    )
+    # The line's value at x = 0, the next year.
+    slope = F.coalesce(
+        F.try_divide(F.expr("n * sxy - sx * sy"), F.expr("cast(n * sxx - sx * sx as double)")), F.lit(0.0)
+    )
+    level = sums.select("category", F.greatest((F.col("sy") - slope * F.col("sx")) / F.col("n"), F.lit(0.0)).alias("level"))
+    last_year = with_grand_total(series, F.max("year"), "_last").where("year = _last")
+    ahead = with_grand_total(level, F.max("year") + 1, "next_year", source=series).withColumn(
+        "month", F.explode(F.sequence(F.lit(1), F.lit(12)))
     )
+    start = F.make_date("next_year", "month", F.lit(1))
+    forecast = F.col("level") * F.coalesce("season", F.lit(1.0)) * F.dayofmonth(F.last_day(start))
     return (
-        shares.join(annual, "category")
-        .join(last, ["category", "month"], "left")
+        ahead.join(seasons, ["category", "month"], "left")
+        .join(last_year.select("category", "month", F.col("sales").alias("last_year_sales")), ["category", "month"], "left")
         .select(
             "category",
-            F.date_format(F.make_date(next_year, F.col("month"), F.lit(1)), "yyyy-MM").alias("year_month"),
-            (F.col("annual_forecast") * F.coalesce(F.col("season_share"), F.lit(1.0 / 12)))
-            .cast(MONEY)
-            .alias("forecast_sales"),
+            F.date_format(start, "yyyy-MM").alias("year_month"),
+            forecast.cast(MONEY).alias("forecast_sales"),
             F.col("last_year_sales").cast(MONEY).alias("last_year_sales"),
         )
         .withColumn("growth_pct", pct(F.col("forecast_sales") - F.col("last_year_sales"), F.col("last_year_sales")))

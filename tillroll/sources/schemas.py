@@ -102,6 +102,38 @@ RECEIPT_LINES = _schema(
     ("scanned_at", TS),
 )
 
+PRODUCT_COSTS = _schema(
+    ("product_id", BIGINT),
+    ("valid_from", DATE),
+    ("unit_cost", DecimalType(10, 2)),
+)
+
+REWARD_ENTRIES = _schema(
+    ("entry_id", BIGINT),
+    ("customer_id", BIGINT),
+    ("receipt_id", BIGINT),
+    ("kind", STRING),
+    ("points", INT),
+    ("booked_at", TS),
+)
+
+STOCK_LEVELS = _schema(
+    ("level_id", BIGINT),
+    ("shop_id", BIGINT),
+    ("product_id", BIGINT),
+    ("stock_date", DATE),
+    ("on_hand", INT),
+)
+
+FEEDBACK = _schema(
+    ("feedback_id", BIGINT),
+    ("receipt_id", BIGINT),
+    ("customer_id", BIGINT),
+    ("given_at", TS),
+    ("score", INT),
+    ("comment", STRING),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "shops": SHOPS,
     "products": PRODUCTS,
@@ -109,4 +141,8 @@ SCHEMAS: dict[str, StructType] = {
     "member_updates": MEMBER_UPDATES,
     "receipts": RECEIPTS,
     "receipt_lines": RECEIPT_LINES,
+    "product_costs": PRODUCT_COSTS,
+    "reward_entries": REWARD_ENTRIES,
+    "stock_levels": STOCK_LEVELS,
+    "feedback": FEEDBACK,
 }
