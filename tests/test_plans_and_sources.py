@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tillroll.session import work_dir
 from tillroll.jobs import analyses
 from tillroll.operators import reports, shares, trends
 from tillroll.operators.kpis import time_frame_filter
@@ -92,3 +93,10 @@ def test_sales_keep_every_clean_line(spark, odd):
     sales = load_sales_lines(PosTables(spark, odd))
     assert sales.count() == sales.select("receipt_id", "line_no").distinct().count()
     assert sales.filter(F.col("category").isNull() | F.col("segment").isNull()).count() == 0
+
+
+def test_other_column_names_are_read_as_the_declared_ones(spark, tiny):
+    root = work_dir(spark, "tests", fresh=True)
+    PosTables(spark, tiny).shops.withColumnRenamed("shop_id", "store_no").write.parquet(f"{root}/shops")
+    renamed = PosTables(spark, root, delivered_as={"shops": {"shop_id": "store_no"}}).shops
+    assert sorted(map(str, renamed.collect())) == sorted(map(str, PosTables(spark, tiny).shops.collect()))

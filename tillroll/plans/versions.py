@@ -1,0 +1,132 @@
+"""Tables whose new state becomes visible all at once.
+
+A run never changes files that readers use.  It writes each table's new rows
+to a version folder of its own (``<table>/version=<batch>-<id>``) and
+publishes all of them together by adding one marker file under ``progress``.
+A run that stops at any point leaves folders that no marker names: readers
+never see them, and the next run starts from the last published state.
+
+A version either replaces some partitions of its table (the months of a sales
+table, say), replaces the whole table, or adds rows to it (a log).  Readers
+scan only the version folders that still hold current rows.  Superseded
+folders stay on disk until the table's owner removes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+import uuid
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillroll.sources.readers import path_exists
+
+VERSION = "version"
+MARKER_SCHEMA = (
+    "batch bigint, upper timestamp_ntz, "
+    "tables array<struct<name string, version string, schema string, part string, replaced array<string>, adds boolean>>"
+)
+
+
+class VersionedTables:
+    """The tables under ``state_dir``, published batch by batch.
+
+    :meth:`begin` opens a batch, :meth:`write` and :meth:`add` stage its
+    tables, and :meth:`publish` makes them current.  Within an open batch,
+    :meth:`read` already sees what the batch has staged."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.state_dir = state_dir
+        self._staged: list[Row] = []
+        self._batch = 0
+
+    def path(self, *names: str) -> str:
+        return os.path.join(self.state_dir, *names)
+
+    def _markers(self) -> list[Row]:
+        if not path_exists(self.spark, self.path("progress")):
+            return []
+        rows = self.spark.read.schema(MARKER_SCHEMA).json(self.path("progress")).collect()
+        return sorted(rows, key=lambda r: r["batch"])
+
+    def last(self) -> tuple[int, dt.datetime | None]:
+        """(last published batch, its upper bound), or (0, None)."""
+        markers = self._markers()
+        return (markers[-1]["batch"], markers[-1]["upper"]) if markers else (0, None)
+
+    def begin(self, batch: int) -> None:
+        """Open ``batch``, forgetting what an unfinished one staged."""
+        self._batch, self._staged = batch, []
+
+    def write(self, name: str, rows: DataFrame, part: str | None = None, replaced: list[str] | None = None) -> None:
+        """Stage ``rows`` as the new content of the table, or only of the
+        values ``replaced`` of its partition column ``part``."""
+        self._stage(name, rows, part, replaced or [], adds=False)
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Stage ``rows`` to stand beside the rows the table has."""
+        self._stage(name, rows, None, [], adds=True)
+
+    def _stage(self, name: str, rows: DataFrame, part: str | None, replaced: list[str], adds: bool) -> None:
+        version = f"{self._batch:08d}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write
+        if part:
+            # Rows meet by partition value first, so a value is a few full files.
+            writer = rows.hint("rebalance", part).write.partitionBy(part)
+        writer.parquet(self.path(name, f"{VERSION}={version}"))
+        self._staged.append(
+            Row(name=name, version=version, schema=rows.schema.json(), part=part, replaced=replaced, adds=adds)
+        )
+
+    def publish(self, upper: dt.datetime | None = None) -> None:
+        """Make everything staged since :meth:`begin` current, in one step."""
+        marker = self.spark.createDataFrame([(self._batch, upper, self._staged)], MARKER_SCHEMA)
+        marker.coalesce(1).write.mode("append").json(self.path("progress"))
+        self._staged = []
+
+    def read(self, name: str) -> DataFrame | None:
+        """The current rows of a table, or None before its first version."""
+        versions = [t for m in self._markers() for t in m["tables"] or []] + self._staged
+        versions = [v for v in versions if v["name"] == name]
+        if not versions:
+            return None
+        newest = versions[-1]
+        whole: list[str] = []
+        holders: dict[str, str] = {}
+        for v in versions:
+            if v["part"]:
+                holders |= dict.fromkeys(v["replaced"], v["version"])
+            else:
+                whole = [*whole, v["version"]] if v["adds"] else [v["version"]]
+        values: dict[str, list[str]] = {}
+        for value, version in holders.items():
+            values.setdefault(version, []).append(value)
+        schema = StructType.fromJson(json.loads(newest["schema"]))
+        current = whole or sorted(values)
+        if not current:
+            return self.spark.createDataFrame([], schema)
+        rows = (
+            self.spark.read.schema(StructType(schema.fields).add(VERSION, "string"))
+            .option("basePath", self.path(name))
+            .parquet(*[self.path(name, f"{VERSION}={v}") for v in current])
+        )
+        if values:
+            part = newest["part"]
+            rows = rows.where(reduce(or_, [(F.col(VERSION) == v) & F.col(part).isin(values[v]) for v in current]))
+        return rows.select(*schema.fieldNames())
+
+    def upsert(self, name: str, rows: DataFrame, key: str, touched: DataFrame, part: str, replaced: list[str]) -> None:
+        """Stage ``rows`` in place of the table's rows of the ``touched``
+        keys, rewriting only the partitions ``replaced``."""
+        current = self.read(name)
+        if current is not None:
+            kept = current.where(F.col(part).isin(replaced)).join(touched, key, "left_anti")
+            rows = rows.unionByName(kept.select(*rows.columns))
+        self.write(name, rows, part, replaced)

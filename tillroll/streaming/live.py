@@ -1,318 +1,268 @@
 """Live reports on Structured Streaming.
 
-* ``HourlyShopSales``: each shop's sales per wall-clock hour of sale,
-  emitted once when the hour closes.  A receipt counts by its first
-  completed row, and only if that row arrives less than ``grace`` after the
-  end of its hour; later receipts are dropped and written to an audit table.
-  The watermark is on the window end with a delay of grace plus one hour:
-  arriving in ``received_at`` order, a receipt that the grace rule keeps can
-  never be older than the watermark, so the watermark only frees state.
+* ``HourlyShopSales``: each shop's sales per wall-clock hour of sale, emitted
+  once when the hour closes, with the receipts that arrived too late counted.
 * ``DailyKpiStream``: daily sales, orders and order value per shop, kept
-  current as receipts arrive (late receipts added, post-voids removed).
-  Each micro-batch is logged, the receipts it touches are re-derived from
-  their full history and their sale months are replaced in the tables.
+  current as receipts and lines arrive (late ones added, post-voids removed).
 * ``MemberStream``: the member master kept current from the change feed,
-  whatever the arrival order: each micro-batch is logged and the touched
-  customers are re-derived from the starting snapshot plus all their logged
-  changes.
-
-Micro-batch writes are keyed by the batch id (an overwrite of that batch's
-log partition) and table updates replace whole partitions, so a batch that
-Spark runs again after a failure changes nothing twice; the stream's own
-checkpoint holds the source offsets and operator state.
+  whatever the arrival order.
+
+Receipts and their lines are two streams of arriving files, read by one query
+so that each micro-batch sees both.  A micro-batch stages its tables and
+publishes them with its own number (:mod:`tillroll.plans.versions`).  A batch
+that Spark runs again after a failure finds its number published and changes
+nothing, or finds nothing and does the whole of it; the stream's checkpoint
+holds the source offsets.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import MICROS_PER_HOUR, MONEY, event_time, hour_start, ratio, wall_micros
-from tillroll.functions.joins import broadcast_if_small
+from tillroll.functions.columns import MONEY, hour_start, ratio
 from tillroll.plans import ingest
-from tillroll.plans.incremental import ReceiptLoader, read_month_table, replace_months
+from tillroll.plans.incremental import MONTH, ReceiptLoader
 from tillroll.plans.members import MEMBER_COLUMNS, merge_member_changes
+from tillroll.plans.versions import VersionedTables
 from tillroll.session import checkpoint_root
 from tillroll.sources.readers import PosTables
-from tillroll.sources.schemas import MEMBER_UPDATES, RECEIPTS
+from tillroll.sources.schemas import MEMBER_UPDATES, RECEIPT_LINES, RECEIPTS
 
 HOURLY_COLUMNS = ["shop_id", "window_start", "sales", "orders", "dropped_late"]
 
 
-def receipt_line_totals(lines: DataFrame) -> DataFrame:
-    """receipt_id -> sum of net_amount over its distinct lines with an
-    amount (the lines the ingest rules keep)."""
-    return (
-        lines.filter(F.col("net_amount").isNotNull())
-        .select("receipt_id", "line_no", "net_amount")
-        .distinct()
-        .groupBy("receipt_id")
-        .agg(F.sum("net_amount").alias("line_total"))
-    )
+def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
-def completed_arrivals(receipts: DataFrame, shops: DataFrame, grace_hours: int = 2) -> DataFrame:
-    """Valid completed receipt rows with their hour window and whether they
-    arrived within the grace period.  Works on a stream or a static frame."""
-    known, _ = broadcast_if_small(shops.select("shop_id", F.lit(True).alias("_shop")))
-    rows = (
-        ingest.normalise_receipts(receipts)
-        .filter(F.col("status") == "completed")
-        .filter(F.col("sold_at").isNotNull() & (F.col("sold_at") <= F.col("received_at")))
-        .join(known, "shop_id")
-        .drop("_shop")
+def sales_stream(spark: SparkSession, receipts: str, lines: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving receipts and lines as one stream with the columns ``receipt``
+    and ``line``, one of which is NULL in each row."""
+    receipt = F.struct(*RECEIPTS.fieldNames())
+    line = F.struct(*RECEIPT_LINES.fieldNames())
+    arriving_receipts = file_stream(spark, RECEIPTS, receipts, files_per_trigger).select(
+        receipt.alias("receipt"), F.lit(None).cast(RECEIPT_LINES).alias("line")
     )
-    start = wall_micros("sold_at") - F.pmod(wall_micros("sold_at"), F.lit(MICROS_PER_HOUR))
-    end = start + MICROS_PER_HOUR
-    return rows.select(
-        "receipt_id",
-        "shop_id",
-        hour_start("sold_at").alias("window_start"),
-        event_time(end).alias("window_end"),
-        (wall_micros("received_at") < end + grace_hours * MICROS_PER_HOUR).alias("on_time"),
+    arriving_lines = file_stream(spark, RECEIPT_LINES, lines, files_per_trigger).select(
+        F.lit(None).cast(RECEIPTS).alias("receipt"), line.alias("line")
     )
+    return arriving_receipts.unionByName(arriving_lines)
 
 
-def hourly_counts(arrivals: DataFrame, line_totals: DataFrame, grace_hours: int = 2) -> DataFrame:
-    """Per (shop, hour): sales and orders of on-time receipts.  On a stream
-    the window end carries the watermark, so each hour is emitted once."""
-    on_time = (
-        arrivals.filter(F.col("on_time"))
-        .withWatermark("window_end", f"{grace_hours + 1} hours")
-        .dropDuplicates(["receipt_id", "window_end"])
-        .join(line_totals, "receipt_id", "left")
-    )
-    return on_time.groupBy("shop_id", "window_end", "window_start").agg(
-        F.coalesce(F.sum("line_total"), F.lit(0)).cast(MONEY).alias("sales"),
-        F.count(F.lit(1)).alias("orders"),
-    )
+def run_batches(stream: DataFrame, apply_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    checkpoint_root(stream.sparkSession)
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 class HourlyShopSales:
-    """The hourly shop sales stream over receipt files arriving in
-    ``source``, with its sink, late-receipt audit and checkpoints under
-    ``state_dir``."""
-
-    def __init__(self, spark: SparkSession, source: str, lines: DataFrame, shops: DataFrame, state_dir: str,
-                 grace_hours: int = 2, files_per_trigger: int = 1):
+    """Hourly sales per shop from receipt files arriving in ``receipts`` and
+    line files arriving in ``lines`` (state under ``state_dir``).
+
+    A receipt counts once, by its earliest-arriving row, if that row is valid,
+    completed and received less than ``grace_hours`` after the end of its
+    hour.  The latest ``received_at`` seen is the stream's clock: an hour
+    closes, and is emitted, once the clock passes its grace.  A row without a
+    ``receipt_id`` only moves the clock, so a quiet feed can still close its
+    hours."""
+
+    def __init__(self, spark: SparkSession, receipts: str, lines: str, shops: DataFrame, state_dir: str,
+                 grace_hours: int = 2, files_per_trigger: int | None = None):
         self.spark = spark
-        self.source = source
-        self.line_totals = receipt_line_totals(lines)
+        self.receipts = receipts
+        self.lines = lines
         self.shops = shops
-        self.state_dir = state_dir
-        self.grace_hours = grace_hours
+        self.store = VersionedTables(spark, state_dir)
+        self.grace = F.make_dt_interval(hours=F.lit(grace_hours))
         self.files_per_trigger = files_per_trigger
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
-
-    def arrivals(self) -> DataFrame:
-        stream = (
-            self.spark.readStream.schema(RECEIPTS)
-            .option("maxFilesPerTrigger", self.files_per_trigger)
-            .parquet(self.source)
+    def first_rows(self, arrived: DataFrame) -> DataFrame:
+        """The earliest-arriving row of each receipt, with its hour, whether
+        it is a valid sale and when its hour closes."""
+        known = self.shops.select("shop_id", F.lit(True).alias("_shop_known")).distinct()
+        row = F.struct("received_at", "status", "shop_id", "sold_at")
+        first = (
+            ingest.normalise_receipts(arrived.filter(F.col("receipt_id").isNotNull()))
+            .groupBy("receipt_id")
+            .agg(F.min(row).alias("first"))
+            .select("receipt_id", "first.*")
         )
-        return completed_arrivals(stream, self.shops, self.grace_hours)
-
-    def start(self, available_now: bool = True) -> list[StreamingQuery]:
-        arrivals = self.arrivals()
-        closed = (
-            hourly_counts(arrivals, self.line_totals, self.grace_hours)
-            .writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", self.path("hourly"))
-            .option("checkpointLocation", self.path("_checkpoints/hourly"))
+        start = hour_start("sold_at")
+        valid = ingest.receipt_reject_reason().isNull() & F.coalesce(F.col("status") == "completed", F.lit(False))
+        return first.join(known, "shop_id", "left").select(
+            "receipt_id",
+            "shop_id",
+            "received_at",
+            start.alias("window_start"),
+            (start + F.make_dt_interval(hours=F.lit(1)) + self.grace).alias("closes_at"),
+            valid.alias("valid"),
         )
-        late = (
-            arrivals.filter(~F.col("on_time"))
-            .select("receipt_id", "shop_id", "window_start")
-            .writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", self.path("late_receipts"))
-            .option("checkpointLocation", self.path("_checkpoints/late"))
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        done, clock = self.store.last()
+        if batch_id + 1 <= done:
+            return
+        self.store.begin(batch_id + 1)
+        batch = batch.checkpoint()
+        self.store.add("lines", batch.filter("line IS NOT NULL").select("line.*"))
+        arrived = batch.filter("receipt IS NOT NULL").select("receipt.*")
+        new = self.first_rows(arrived)
+        seen = self.store.read("first_rows")
+        if seen is not None:
+            new = new.join(seen.select("receipt_id"), "receipt_id", "left_anti")
+        in_time = F.col("received_at") < F.col("closes_at")
+        if clock is not None:
+            # A row delivered after its hour was emitted is late whatever it says.
+            in_time = in_time & (F.col("closes_at") > F.lit(clock).cast("timestamp_ntz"))
+        self.store.add("first_rows", new.withColumn("on_time", in_time))
+        latest = arrived.agg(F.max("received_at")).first()[0]
+        now = max((t for t in (clock, latest) if t is not None), default=None)
+        if now is not None:
+            self.store.add("hourly", self.closed_hours(clock, now))
+        self.store.publish(now)
+
+    def closed_hours(self, before, now) -> DataFrame:
+        """Sales and orders of the hours that close after ``before`` and no
+        later than ``now``."""
+        closing = F.col("closes_at") <= F.lit(now).cast("timestamp_ntz")
+        if before is not None:
+            closing = closing & (F.col("closes_at") > F.lit(before).cast("timestamp_ntz"))
+        counted = self.store.read("first_rows").filter(closing & F.col("valid") & F.col("on_time"))
+        totals = (
+            self.store.read("lines")
+            .filter(F.col("net_amount").isNotNull())
+            .join(counted.select("receipt_id"), "receipt_id", "left_semi")
+            .distinct()
+            .groupBy("receipt_id")
+            .agg(F.sum("net_amount").alias("line_total"))
+        )
+        return (
+            counted.join(totals, "receipt_id", "left")
+            .groupBy("shop_id", "window_start")
+            .agg(
+                F.coalesce(F.sum("line_total"), F.lit(0)).cast(MONEY).alias("sales"),
+                F.count(F.lit(1)).alias("orders"),
+            )
         )
-        if available_now:
-            closed, late = closed.trigger(availableNow=True), late.trigger(availableNow=True)
-        return [closed.start(), late.start()]
 
-    def run_available(self) -> None:
-        """Process every file now in ``source`` and stop (for backfills and
-        scheduled runs)."""
-        for q in self.start(available_now=True):
-            q.awaitTermination()
+    def start(self, available_now: bool = True) -> StreamingQuery:
+        stream = sales_stream(self.spark, self.receipts, self.lines, self.files_per_trigger)
+        return run_batches(stream, self.apply_batch, self.store.path("_checkpoints"), available_now)
 
     def report(self) -> DataFrame:
-        """Closed hours as emitted, plus the hours still open at the end of
-        the input completed from the same rows, with the late receipts each
-        hour dropped."""
-        emitted = self.spark.read.parquet(self.path("hourly")).select(
-            "shop_id", "window_start", "sales", "orders"
+        """The hours emitted so far, with the late receipts each one dropped."""
+        late = (
+            self.store.read("first_rows")
+            .filter(F.col("valid") & ~F.col("on_time"))
+            .groupBy("shop_id", "window_start")
+            .agg(F.count(F.lit(1)).alias("dropped_late"))
         )
-        static = self.spark.read.schema(RECEIPTS).parquet(self.source)
-        everything = hourly_counts(
-            completed_arrivals(static, self.shops, self.grace_hours), self.line_totals, self.grace_hours
-        ).select("shop_id", "window_start", "sales", "orders")
-        still_open = everything.join(emitted, ["shop_id", "window_start"], "left_anti")
-        late = self.spark.read.parquet(self.path("late_receipts")) if _has_files(self.spark, self.path("late_receipts")) else None
-        result = emitted.unionByName(still_open)
-        if late is None:
-            return result.withColumn("dropped_late", F.lit(0).cast("bigint"))
-        dropped = late.groupBy("shop_id", "window_start").agg(F.count_distinct("receipt_id").alias("dropped_late"))
-        return result.join(dropped, ["shop_id", "window_start"], "left").select(
-            *HOURLY_COLUMNS[:-1], F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late")
+        return (
+            self.store.read("hourly")
+            .join(late, ["shop_id", "window_start"], "left")
+            .withColumn("dropped_late", F.coalesce("dropped_late", F.lit(0)).cast("bigint"))
+            .select(*HOURLY_COLUMNS)
         )
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
-
-
 class DailyKpiStream:
-    """Daily sales, orders and order value per shop, kept current from a
-    stream of receipt files in ``source`` (state under ``state_dir``)."""
-
-    def __init__(self, tables: PosTables, source: str, state_dir: str, files_per_trigger: int = 1):
-        self.tables = tables
-        self.source = source
-        self.state_dir = state_dir
+    """Daily sales, orders and order value per shop, kept current from
+    receipt files arriving in ``receipts`` and line files arriving in
+    ``lines`` (state under ``state_dir``).  An arriving receipt or line has
+    its receipt derived again from all its rows so far."""
+
+    def __init__(self, tables: PosTables, receipts: str, lines: str, state_dir: str,
+                 files_per_trigger: int | None = None):
+        self.spark = tables.spark
+        self.receipts = receipts
+        self.lines = lines
         self.files_per_trigger = files_per_trigger
         self.loader = ReceiptLoader(tables, state_dir)
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.tables.spark
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
+        self.store = self.loader.store
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(self.path(f"receipt_log/batch_id={batch_id}"))
-        log = spark.read.schema(RECEIPTS).parquet(self.path("receipt_log"))
-        affected = spark.read.schema(RECEIPTS).parquet(self.path(f"receipt_log/batch_id={batch_id}")).select(
-            "receipt_id"
-        ).distinct()
-        history = log.join(affected, "receipt_id", "left_semi")
-        months = self.loader.apply(batch_id, history, affected)
-        sales = self.loader.sales_lines()
-        if sales is None or not months:
+        if batch_id + 1 <= self.store.last()[0]:
             return
+        self.store.begin(batch_id + 1)
+        batch = batch.checkpoint()
+        self.store.add("receipt_log", batch.filter("receipt IS NOT NULL").select("receipt.*"))
+        self.store.add("line_log", batch.filter("line IS NOT NULL").select("line.*"))
+        affected = batch.select(F.coalesce("receipt.receipt_id", "line.receipt_id").alias("receipt_id")).distinct()
+        history = self.store.read("receipt_log").join(affected, "receipt_id", "left_semi")
+        lines = self.store.read("line_log").join(affected, "receipt_id", "left_semi")
+        months = self.loader.apply(history, lines, affected)
         daily = (
-            sales.filter(F.col("sale_month").isin(months))
-            .groupBy("sale_month", "shop_id", F.to_date("sold_at").alias("sale_date"))
+            self.loader.sales_lines()
+            .filter(F.col(MONTH).isin(months))
+            .groupBy(MONTH, "shop_id", F.to_date("sold_at").alias("sale_date"))
             .agg(F.sum("amount").cast(MONEY).alias("sales"), F.count_distinct("receipt_id").alias("orders"))
             .withColumn("aov", ratio("sales", "orders"))
         )
-        replace_months(spark, self.path("daily_kpis"), daily.schema, "shop_id", daily, months, None)
+        self.store.write("daily_kpis", daily, MONTH, months)
+        self.store.publish()
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        checkpoint_root(self.spark)
-        stream = (
-            self.spark.readStream.schema(RECEIPTS)
-            .option("maxFilesPerTrigger", self.files_per_trigger)
-            .parquet(self.source)
-        )
-        writer = (
-            stream.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self.path("_checkpoints/daily"))
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        stream = sales_stream(self.spark, self.receipts, self.lines, self.files_per_trigger)
+        return run_batches(stream, self.apply_batch, self.store.path("_checkpoints"), available_now)
 
     def table(self) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.path("daily_kpis"))
-            .filter(F.col("shop_id").isNotNull())
-            .select("shop_id", "sale_date", "sales", "orders", "aov")
-        )
-
-
-MEMBER_BUCKETS = 16
+        return self.store.read("daily_kpis").select("shop_id", "sale_date", "sales", "orders", "aov")
 
 
 class MemberStream:
     """The member master kept current from change files arriving in
-    ``source``, starting from ``members`` (state under ``state_dir``)."""
+    ``source``, starting from ``members`` (state under ``state_dir``).
+
+    The touched customers are derived again from the starting table and all
+    their changes so far.  The master is kept in ``buckets`` parts, of which
+    a micro-batch rewrites the touched ones; use more for a larger master."""
 
     def __init__(self, spark: SparkSession, members: DataFrame, source: str, state_dir: str,
-                 files_per_trigger: int = 1):
+                 files_per_trigger: int | None = None, buckets: int = 16):
         self.spark = spark
         self.members = members
         self.source = source
-        self.state_dir = state_dir
+        self.store = VersionedTables(spark, state_dir)
         self.files_per_trigger = files_per_trigger
+        self.buckets = buckets
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
-
-    @staticmethod
-    def _bucket(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(MEMBER_BUCKETS)).cast("int"))
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("string"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(self.path(f"change_log/batch_id={batch_id}"))
-        log = spark.read.schema(MEMBER_UPDATES).parquet(self.path("change_log"))
-        affected = (
-            spark.read.schema(MEMBER_UPDATES)
-            .parquet(self.path(f"change_log/batch_id={batch_id}"))
-            .select("customer_id")
-            .distinct()
-        )
+        # The starting table is batch 1.
+        if batch_id + 2 <= self.store.last()[0]:
+            return
+        self.store.begin(batch_id + 2)
+        self.store.add("change_log", batch)
+        affected = batch.select("customer_id").distinct().checkpoint()
         base = self.members.join(affected, "customer_id", "left_semi")
-        changes = log.join(affected, "customer_id", "left_semi")
+        changes = self.store.read("change_log").join(affected, "customer_id", "left_semi")
         merged = self._bucket(merge_member_changes(base, changes))
         buckets = sorted(r[0] for r in self._bucket(affected).select("bucket").distinct().collect())
-        schema = merged.schema
-        replace_months(spark, self.path("members"), schema, "customer_id", merged, buckets, affected, month_col="bucket")
+        self.store.upsert("members", merged, "customer_id", affected, "bucket", buckets)
+        self.store.publish()
 
     def initialise(self) -> None:
-        """Write the starting table unless a previous run did."""
-        if _has_files(self.spark, self.path("members")):
+        """Publish the starting table unless a previous run did."""
+        if self.store.last()[0]:
             return
         start = self._bucket(self.members.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-        start.select(*MEMBER_COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            self.path("members")
-        )
+        self.store.begin(1)
+        every_bucket = [str(b) for b in range(self.buckets)]
+        self.store.write("members", start.select(*MEMBER_COLUMNS, "bucket"), "bucket", every_bucket)
+        self.store.publish()
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        checkpoint_root(self.spark)
         self.initialise()
-        stream = (
-            self.spark.readStream.schema(MEMBER_UPDATES)
-            .option("maxFilesPerTrigger", self.files_per_trigger)
-            .parquet(self.source)
-        )
-        writer = stream.writeStream.foreachBatch(self.apply_batch).option(
-            "checkpointLocation", self.path("_checkpoints/members")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        stream = file_stream(self.spark, MEMBER_UPDATES, self.source, self.files_per_trigger)
+        return run_batches(stream, self.apply_batch, self.store.path("_checkpoints"), available_now)
 
     def table(self) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.path("members"))
-            .filter(F.col("customer_id").isNotNull())
-            .select(*MEMBER_COLUMNS)
-        )
-
-
-__all__ = [
-    "HourlyShopSales",
-    "DailyKpiStream",
-    "MemberStream",
-    "completed_arrivals",
-    "hourly_counts",
-    "receipt_line_totals",
-    "read_month_table",
-]
+        return self.store.read("members").select(*MEMBER_COLUMNS)
