@@ -2,7 +2,9 @@
 
 import collections
 import hashlib
+import itertools
 import os
+import random
 import re
 import zlib
 
@@ -84,6 +86,39 @@ def test_simhash_groups_reach_all_linked_documents(frame, odd_rows, monkeypatch)
             assert row["component_id"] == group[row["doc_id"]]
 
 
+def crowded(rng, pair):
+    """The pair and fingerprints that fill its trie nodes down to 51 bits in every rotation, none of them near another."""
+    full = (1 << 64) - 1
+    found = list(pair)
+    for start in np.cumsum((0, *simhash.BLOCKS[:-1])).tolist():
+        for one in pair:
+            turned, added = (one << start | one >> (64 - start)) & full, 0
+            for _ in range(5_000):
+                other = turned >> 13 << 13 | rng.getrandbits(13)
+                other = (other >> start | other << (64 - start)) & full
+                if added < 9 and all((other ^ f).bit_count() > 4 for f in found):
+                    found.append(other)
+                    added += 1
+    return found
+
+
+def test_four_differing_bits_are_found_however_they_lie(spark):
+    rng = random.Random(3)
+    starts = np.cumsum((0, *simhash.BLOCKS)).tolist()
+    pairs = [(0, 0x8004002001000000)]
+    for blocks in itertools.combinations_with_replacement(range(5), 4):
+        counts = [blocks.count(b) for b in range(5)]
+        first = [starts[b] + i for b in range(5) for i in range(counts[b])]
+        last = [starts[b + 1] - 1 - i for b in range(5) for i in range(counts[b])]
+        for bits in (first, last):
+            one = rng.getrandbits(64)
+            pairs.append((one, one ^ sum(1 << (63 - bit) for bit in bits)))
+    prints = np.array(sorted({f for pair in pairs for f in crowded(rng, pair)}), np.uint64).view(np.int64)
+    links = simhash.near_prints(spark.createDataFrame([(p,) for p in prints.tolist()], "print long")).collect()
+    found = {frozenset((r["a"] % (1 << 64), r["b"] % (1 << 64))) for r in links}
+    assert found == {frozenset(pair) for pair in pairs}
+
+
 def test_one_document_of_each_group_stays(frame):
     text = prose(7, 60)
     kept = simhash.one_of_each(frame([(3, text), (2, text), (2, text), (9, prose(8, 60))]))

@@ -36,7 +36,9 @@ from tillroll.llm.tables import shuffle_partitions, small_batches, stored
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-BLOCKS = (13, 13, 13, 13, 12)
+#: The short block comes first: then the first ``n`` blocks end here no later
+#: than in any rotation, and a budget by these ends is safe in all of them.
+BLOCKS = (12, 13, 13, 13, 13)
 #: Fingerprints of one first block that are compared in one piece; a larger
 #: block is cut into parts of this size, and each pair of parts is a piece.
 PIECE = 50_000
@@ -76,7 +78,7 @@ def fingerprints(texts: pd.Series) -> pd.Series:
 
 
 def _allowed() -> np.ndarray:
-    """Differing bits allowed after each number of leading bits."""
+    """Differing bits allowed after each number of leading bits, in any rotation."""
     ends = np.cumsum(BLOCKS)
     depth = np.arange(65)
     block = np.searchsorted(ends, depth, side="left") + 1
@@ -105,9 +107,9 @@ def trie_links(prints: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.n
     """Positions whose links join all fingerprints of a group that the budget joins.
 
     ``prints`` are rotated fingerprints (unsigned, 64 bits) sorted within each
-    of the ``groups``, whose members share their first block.  A trie node is a
-    stretch of this order, so no tree is built.  Returned are a forest's edges
-    instead of all pairs.
+    of the ``groups``, whose members share their first ``BLOCKS[0]`` bits.  A
+    trie node is a stretch of this order, so no tree is built.  Returned are a
+    forest's edges instead of all pairs.
     """
     n, allowed, found = len(prints), _allowed(), _Groups(len(prints))
     starts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1]))) if n else np.array([], int)
@@ -185,7 +187,7 @@ def near_prints(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct fingerprints (column ``print``) within ``MAX_BITS`` bits."""
     spark = prints.sparkSession
     rows = _rotations(prints)
-    # At most five times 8192 counts, however many fingerprints there are.
+    # At most five times 4096 counts, however many fingerprints there are.
     counts = rows.groupBy("turn", "block").agg(F.count("*").alias("n"))
     parts = counts.select("turn", "block", "n", F.ceil(F.col("n") / PIECE).cast("int").alias("parts"))
     total = parts.agg(F.sum("n")).first()[0] or 0
