@@ -69,6 +69,17 @@ def test_urls_follow_rules_then_words(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("hosts", [30, 40_000])
+def test_url_verdicts_do_not_change_with_the_number_of_other_hosts(spark, hosts):
+    # Made-up hosts, each with a word of its own.
+    letters = str.maketrans("0123456789", "qrvfzjkwyh")
+    clean = [f"https://{str(i).translate(letters)}q.example.org/en/{i}" for i in range(hosts)]
+    topic = [f"https://poker-slots.example.org/en/{i}" for i in range(5)]
+    pages = spark.createDataFrame(list(enumerate([*topic, *clean])), "page_id long, url string")
+    blocked = url_filter.judge_urls(pages).where("verdict = 'block'").select("page_id").collect()
+    assert sorted(r["page_id"] for r in blocked) == [0, 1, 2, 3, 4]
+
+
 def test_segments_split_known_words():
     costs = {"cheap": 4.0, "pills": 4.0, "the": 3.0}
     assert url_filter.segment("cheappills", costs, 8.0, 3.2) == ["cheap", "pills"]

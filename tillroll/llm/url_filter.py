@@ -5,7 +5,8 @@ costs splits each host label into known words and unknown stretches; the costs
 come from how often the lexicon's words stand alone in all URLs of the table.
 A multinomial naive Bayes model then scores the words of host and path.  It
 learns from the whole table: URLs whose host holds a word of a blocked topic
-are its examples of one class, all others of the other.
+are its examples of one class, all others of the other.  Every word is counted
+by itself, so a verdict does not hang on how many other words there are.
 
 A null URL, or one without ``://``, has an empty host and path, fits no rule
 and is allowed.  Repeated rows are judged alike and count as often as they
@@ -21,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import stored
+
 #: Words that mark a host of a blocked topic: gambling, pills, adult sites,
 #: advertising, loans and link spam.
 BLOCKED_WORDS = (
@@ -40,9 +43,12 @@ COMMON_WORDS = (
     "tech", "the", "times", "track", "travel", "university", "weather", "web", "wiki", "work",
     "world", "www",
 )
-BUCKETS = 1 << 14
-#: Added to every word's count in both classes.
+#: Added to both classes for each distinct word, and dealt to the words by how often they occur.
 SMOOTHING = 0.5
+#: Log odds of blocking before any word is seen; everyday words alone come near 0 by chance.
+START = -1.0
+#: A key with more than this part of all rows is joined by broadcast; there are fewer than 1,000 of them.
+HOT_SHARE = 0.001
 
 
 def host_of(url: Column) -> Column:
@@ -124,56 +130,63 @@ def _letters(label: str) -> list[str]:
     return "".join(c if c.isalpha() else " " for c in label).split()
 
 
-def bayes_weights(words: DataFrame) -> list[float]:
-    """Log odds of the blocked class by word bucket.
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has each key once and, as ``n``, how many of the rows have it.
+
+    Frequent keys are broadcast, so no task of the join gathers their rows.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(table.where(F.col("n") > total * HOT_SHARE))
+    rest = rows.join(hot.select(key), key, "left_anti").join(table.where(F.col("n") <= total * HOT_SHARE), key)
+    return rows.join(hot, key).unionByName(rest).drop("n")
+
+
+def bayes_weights(words: DataFrame) -> DataFrame:
+    """Columns ``word``, ``n`` (how often it occurs) and ``weight``, its log odds of the blocked class.
 
-    Words are hashed into ``BUCKETS`` buckets, so the model keeps its size
-    however many hosts there are.
+    Words that are as common in both classes weigh nothing, whatever the sizes
+    of the classes.  A word that no example holds always speaks against blocking.
     """
     strong = [w for w in BLOCKED_WORDS if w not in WEAK_WORDS]
     weak_found = F.size(F.array_intersect("host_words", F.array(*map(F.lit, WEAK_WORDS))))
     example = F.arrays_overlap("host_words", F.array(*map(F.lit, strong))) | (weak_found > 1)
-    marked = words.select(example.alias("blocked"), F.concat("host_words", "path_words").alias("words"))
-    counts = (
-        marked.select("blocked", F.explode("words").alias("word"))
-        .groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket"))
-        .agg(F.count_if("blocked").alias("yes"), F.count_if(~F.col("blocked")).alias("no"))
-        .collect()
+    marked = words.select(example.alias("blocked"), F.explode(F.concat("host_words", "path_words")).alias("word"))
+    counts = stored(
+        marked.groupBy("word").agg(F.count_if("blocked").alias("yes"), F.count_if(~F.col("blocked")).alias("no")),
+        "url_word_counts",
     )
-    yes, no = sum(r["yes"] for r in counts), sum(r["no"] for r in counts)
-    # A bucket without words has even odds.
-    weights = [0.0] * BUCKETS
-    for r in counts:
-        weights[r["bucket"]] = math.log((r["yes"] + SMOOTHING) / (yes + SMOOTHING * BUCKETS)) - math.log(
-            (r["no"] + SMOOTHING) / (no + SMOOTHING * BUCKETS)
-        )
-    return weights
+    kinds, yes, no = counts.agg(F.count("*"), F.coalesce(F.sum("yes"), F.lit(0)), F.coalesce(F.sum("no"), F.lit(0))).first()
+    added = SMOOTHING * kinds
+    share = (F.col("yes") + F.col("no")) / F.lit(max(yes + no, 1))
+    odds = F.log((F.col("yes") + added * share) / (F.col("no") + added * share) * F.lit((no + added + 1) / (yes + added + 1)))
+    weight = F.when(F.col("yes") == 0, F.least(odds, F.log(SMOOTHING / (F.col("no") + SMOOTHING)))).otherwise(odds)
+    return counts.select("word", (F.col("yes") + F.col("no")).alias("n"), weight.alias("weight"))
 
 
 def judge_urls(pages: DataFrame, allow: Sequence[str] = (), block: Sequence[str] = ()) -> DataFrame:
     """Columns ``page_id``, ``host``, ``path``, ``rule``, ``words``, ``score`` and ``verdict``.
 
-    ``score`` is the model's log odds that the URL is to be blocked, with even
-    odds before any word is seen: blocked hosts are rare, and a missed one costs
-    more than their share of the pages would say.  A fitting
-    rule overrules it; of several, the longest counts.
+    ``score`` is the model's log odds that the URL is to be blocked.  They start
+    at ``START`` and not at the share of blocked pages: blocked hosts are rare,
+    and a missed one costs more than their share would say.  A fitting rule
+    overrules it; of several, the longest counts.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     costs, total = word_costs(parts, sorted({*BLOCKED_WORDS, *COMMON_WORDS}))
-    words = with_words(parts, costs, total)
-    table = F.from_json(F.lit(str(bayes_weights(words))), "array<double>")
-    score = F.aggregate(
-        F.concat("host_words", "path_words"),
-        F.lit(0.0),
-        lambda total, word: total + F.get(table, F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")),
+    words = stored(with_words(parts, costs, total).withColumn("row", F.monotonically_increasing_id()), "url_words")
+    each = words.select("row", F.explode(F.concat("host_words", "path_words")).alias("word"))
+    # Added in order of size, so that the sum is the same in every run.
+    weights = F.array_sort(F.collect_list("weight"))
+    scores = looked_up(each, bayes_weights(words), "word").groupBy("row").agg(
+        F.aggregate(weights, F.lit(START), lambda total, weight: total + weight).alias("score")
     )
-    judged = words.select(
+    judged = words.join(scores, "row", "left").select(
         "page_id",
         "host",
         "path",
         longest_rule(F.col("host"), F.col("path"), [*allow, *block]).alias("rule"),
         F.concat("host_words", "path_words").alias("words"),
-        score.alias("score"),
+        F.coalesce("score", F.lit(START)).alias("score"),
     )
     by_rule = F.when(F.col("rule").isin(*allow), "allow") if allow else F.when(F.lit(False), "allow")
     return judged.withColumn(
