@@ -80,6 +80,16 @@ def test_url_verdicts_do_not_change_with_the_number_of_other_hosts(spark, hosts)
     assert sorted(r["page_id"] for r in blocked) == [0, 1, 2, 3, 4]
 
 
+def test_host_names_split_by_words_of_other_urls(spark):
+    urls = [f"https://{name}.example.org/{i}" for i, name in enumerate(["roulette", "my-roulette", "old-blackjack"])]
+    urls += ["https://stone.example.org/blackjack/rules", "https://www.rouletteblackjack.com/a", "https://rouletteblackjack.com/b"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    words = {r["page_id"]: r["words"] for r in url_filter.judge_urls(pages).collect()}
+    assert words[4] == ["www", "roulette", "blackjack", "a"]
+    assert words[5] == ["roulette", "blackjack", "b"]
+    assert words[1] == ["my", "roulette", "example"]
+
+
 def test_segments_split_known_words():
     costs = {"cheap": 4.0, "pills": 4.0, "the": 3.0}
     assert url_filter.segment("cheappills", costs, 8.0, 3.2) == ["cheap", "pills"]

@@ -2,7 +2,7 @@
 
 Host names run words together (``cheappills``).  A Viterbi search over unigram
 costs splits each host label into known words and unknown stretches; the costs
-come from how often the lexicon's words stand alone in all URLs of the table.
+come from how many sites of the table use a word by itself in a host or path.
 A multinomial naive Bayes model then scores the words of host and path.  It
 learns from the whole table: URLs whose host holds a word of a blocked topic
 are its examples of one class, all others of the other.  Every word is counted
@@ -16,7 +16,7 @@ come; an empty table gives an empty table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,8 @@ BLOCKED_WORDS = (
 )
 #: One of these words alone does not make a host an example of the blocked class.
 WEAK_WORDS = ("bonus", "cheap", "diet", "free", "loan", "loans", "win")
-#: Everyday words of host names, so that they split off too.
+#: Everyday words of host names.  Like blocked words they count as used by one
+#: site more, so that they split off in small tables too.
 COMMON_WORDS = (
     "app", "art", "blog", "book", "books", "business", "city", "club", "data", "docs", "farm",
     "food", "forum", "games", "garden", "health", "help", "home", "house", "info", "lab", "learn",
@@ -43,6 +44,8 @@ COMMON_WORDS = (
     "tech", "the", "times", "track", "travel", "university", "weather", "web", "wiki", "work",
     "world", "www",
 )
+#: Letters of a word that can split off: shorter ones are mostly codes, and a host label has no more than 63.
+SHORTEST, LONGEST = 3, 63
 #: Added to both classes for each distinct word, and dealt to the words by how often they occur.
 SMOOTHING = 0.5
 #: Log odds of blocking before any word is seen; everyday words alone come near 0 by chance.
@@ -101,35 +104,6 @@ def segment(label: str, costs: dict[str, float], unknown: float, per_letter: flo
     return words[::-1]
 
 
-def word_costs(parts: DataFrame, lexicon: Sequence[str]) -> tuple[dict[str, float], float]:
-    """Unigram costs of the lexicon's words, counted over all URLs; and the log of their total."""
-    words = parts.select(F.explode(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z]+")).alias("word"))
-    counts = {r["word"]: r["count"] for r in words.where(F.col("word").isin(*lexicon)).groupBy("word").count().collect()}
-    total = math.log(sum(counts.values()) + len(lexicon))
-    return {word: total - math.log(counts.get(word, 0) + 1) for word in lexicon}, total
-
-
-def with_words(parts: DataFrame, costs: dict[str, float], total: float) -> DataFrame:
-    """Adds ``host_words`` and ``path_words``; top-level domains are left out."""
-
-    @F.pandas_udf("array<string>")
-    def split_hosts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for hosts in batches:
-            codes, names = pd.factorize(hosts)
-            split = [
-                [w for label in name.split(".")[:-1] for piece in _letters(label) for w in segment(piece, costs, total, math.log(26))]
-                for name in names
-            ]
-            yield pd.Series([split[c] for c in codes], dtype=object)
-
-    path = F.array_remove(F.split(F.lower("path"), "[^a-z]+"), "")
-    return parts.withColumn("host_words", split_hosts("host")).withColumn("path_words", path)
-
-
-def _letters(label: str) -> list[str]:
-    return "".join(c if c.isalpha() else " " for c in label).split()
-
-
 def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """``rows`` with the columns of ``table``, which has each key once and, as ``n``, how many of the rows have it.
 
@@ -141,6 +115,58 @@ def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(hot, key).unionByName(rest).drop("n")
 
 
+def lexicon(parts: DataFrame) -> DataFrame:
+    """Columns ``word`` and ``sites``, the number of sites that use the word by itself; ``www.`` makes no other site."""
+    site = F.regexp_replace("host", r"^www\.", "").alias("site")
+    used = parts.select(site, F.explode(F.concat("names", "path_words")).alias("word")).distinct().select("word")
+    listed = parts.sparkSession.createDataFrame([(w,) for w in sorted({*BLOCKED_WORDS, *COMMON_WORDS})], "word string")
+    words = used.where(F.length("word").between(SHORTEST, LONGEST)).unionByName(listed)
+    return words.groupBy("word").agg(F.count("*").alias("sites"))
+
+
+def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """Adds ``pieces``, the words of each distinct ``name``, by the lexicon ``words``.
+
+    One site that uses the whole name is left out: a host is no proof that its
+    own name is a single word.
+    """
+    total = math.log(words.agg(F.sum("sites")).first()[0])
+    starts = names.where(F.length("name") >= SHORTEST).select(
+        "name", F.explode(F.expr(f"sequence(1, length(name) - {SHORTEST - 1})")).alias("at")
+    )
+    ends = f"sequence({SHORTEST}, least({LONGEST}, length(name) - at + 1))"
+    inside = starts.select("name", F.explode(F.expr(f"transform({ends}, n -> substring(name, at, n))")).alias("word")).distinct()
+    table = stored(inside.groupBy("word").agg(F.count("*").alias("n")).join(words, "word"), "url_name_words")
+    others = F.col("sites") - F.when(F.col("word") == F.col("name"), 1).otherwise(0)
+    known = looked_up(inside, table, "word").withColumn("sites", others).where("sites > 0")
+    found = known.groupBy("name").agg(F.collect_list("word").alias("known"), F.collect_list("sites").alias("sites"))
+
+    @F.pandas_udf("array<string>")
+    def pieces(name: pd.Series, known: pd.Series, sites: pd.Series) -> pd.Series:
+        split = []
+        for one, words, counts in zip(name, known, sites, strict=True):
+            costs = {} if words is None else {w: total - math.log(n) for w, n in zip(words, counts, strict=True)}
+            split.append(segment(one, costs, total, math.log(26)))
+        return pd.Series(split, dtype=object)
+
+    return names.join(found, "name", "left").select(*names.columns, pieces("name", "known", "sites").alias("pieces"))
+
+
+def with_words(parts: DataFrame) -> DataFrame:
+    """Adds ``host_words`` and ``path_words``; top-level domains are left out."""
+    names = F.array_remove(F.split(F.regexp_extract("host", r"(?s)^(.*)\.", 1), r"\P{L}+"), "")
+    path = F.array_remove(F.split(F.lower("path"), "[^a-z]+"), "")
+    parts = stored(parts.withColumn("names", names).withColumn("path_words", path), "url_parts")
+    hosts = stored(parts.groupBy("host", "names").agg(F.count("*").alias("n")), "url_hosts")
+    each = hosts.select("host", F.posexplode("names").alias("at", "name"))
+    split = stored(split_names(each.groupBy("name").agg(F.count("*").alias("n")), stored(lexicon(parts), "url_lexicon")), "url_names")
+    in_order = F.array_sort(F.collect_list(F.struct("at", "pieces")))
+    words = looked_up(each, split, "name").groupBy("host").agg(F.flatten(in_order["pieces"]).alias("host_words"))
+    no_words = F.array().cast("array<string>")
+    table = hosts.join(words, "host", "left").select("host", "n", F.coalesce("host_words", no_words).alias("host_words"))
+    return looked_up(parts.drop("names"), stored(table, "url_host_words"), "host")
+
+
 def bayes_weights(words: DataFrame) -> DataFrame:
     """Columns ``word``, ``n`` (how often it occurs) and ``weight``, its log odds of the blocked class.
 
@@ -172,8 +198,7 @@ def judge_urls(pages: DataFrame, allow: Sequence[str] = (), block: Sequence[str]
     overrules it; of several, the longest counts.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    costs, total = word_costs(parts, sorted({*BLOCKED_WORDS, *COMMON_WORDS}))
-    words = stored(with_words(parts, costs, total).withColumn("row", F.monotonically_increasing_id()), "url_words")
+    words = stored(with_words(parts).withColumn("row", F.monotonically_increasing_id()), "url_words")
     each = words.select("row", F.explode(F.concat("host_words", "path_words")).alias("word"))
     # Added in order of size, so that the sum is the same in every run.
     weights = F.array_sort(F.collect_list("weight"))
