@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    archives,
     byte_pairs,
+    centroids,
     chat,
     decontaminate,
     quality_rules,
@@ -16,6 +18,7 @@ from tillroll.llm import (
     simhash,
     token_files,
     url_filter,
+    whitening,
 )
 from tillroll.llm.tables import read_corpus
 from tillroll.session import work_dir
@@ -119,3 +122,38 @@ def coded_token_files(spark: SparkSession, root: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation's turns, repaired to a legal order of roles and rendered."""
     return chat.repair(read_corpus(spark, root, "conversations"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record, read back from ZIP packages of web archives."""
+    path = work_dir(spark, "llm", "pages", fresh=True)
+    archives.write_packages(read_corpus(spark, root, "pages"), path)
+    return archives.read_packages(spark, path).select(
+        F.col("page").cast("long").alias("page_id"),
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding among 16, after three rounds of moving their centroids."""
+    found = centroids.cluster(read_corpus(spark, root, "embeddings"), count=16, rounds=3, dims=64)
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, one row for each."""
+    found = whitening.whiten(read_corpus(spark, root, "embeddings"), components=32)
+    rows = found.select("*", F.posexplode("whitened").alias("place", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
 
-
 BATCH_ROWS = 1_000
+BATCH_BYTES = 8 << 20
+#: The rows of one key are joined in pieces of at most this part of all rows.
+PIECES = 1_000
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,13 +31,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python tasks by at most ``BATCH_ROWS`` at a time, in this session from now on.
+    """Hand texts to Python tasks by at most ``BATCH_ROWS`` rows or ``BATCH_BYTES`` at a time.
 
     Spark's usual 10,000 rows are made for numbers; of texts they would fill a
-    worker's memory.
+    worker's memory.  The setting stays in the session, for all its later
+    queries; every operator that hands texts to Python tasks calls this.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, copies: str, spread_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """``rows`` joined to ``groups``, which has one row for each ``key`` and its number of rows in ``copies``.
+
+    One key may hold a third of all rows.  The rows of a common key are dealt
+    into pieces by a hash of ``spread_by``, and its group is repeated for each
+    piece.  Pieces hold at least one row in ``PIECES``, so there are at most
+    ``PIECES`` common keys to broadcast and twice as many repeated groups.
+    """
+    total = groups.agg(F.sum(copies)).first()[0] or 0
+    pieces = F.ceil(F.col(copies) / (total // PIECES + 1))
+    common = groups.select(key, pieces.alias("_pieces")).where("_pieces > 1")
+    piece = F.pmod(F.xxhash64(*spread_by), F.coalesce("_pieces", F.lit(1)))
+    dealt = rows.join(F.broadcast(common), key, "left").withColumn("_piece", piece).drop("_pieces")
+    repeated = groups.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
