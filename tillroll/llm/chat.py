@@ -140,7 +140,7 @@ def render(step: Step, text: str | None, first: bool, last: bool) -> str:
     return "".join(out)
 
 
-PIECES = "part int, seq long, conv_id long, turns array<long>, roles array<string>, texts array<string>, costs array<double>"
+PIECES = "part int, seq long, conv_id long, turns array<long>, roles array<string>, known array<string>, texts array<string>, costs array<double>"
 PLACES = "array<struct<part: int, seq: long, first: int, last: int, position: long, ending: boolean>>"
 REPAIRED = (
     "conv_id long, position long, turn long, source_role string, role string, "
@@ -163,21 +163,17 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 roles = list(own["known"])
                 turns = [None if pd.isna(t) else int(t) for t in own["turn"]]
                 costs = reduce_turns(roles).ravel()
-                rows.append((part, seq, conv.iloc[at], turns, list(own["role"]), list(own["text"]), costs))
+                rows.append((part, seq, conv.iloc[at], turns, list(own["role"]), roles, list(own["text"]), costs))
                 seq += 1
-        frame = pd.DataFrame(rows, columns=["part", "seq", "conv_id", "turns", "roles", "texts", "costs"])
+        frame = pd.DataFrame(rows, columns=["part", "seq", "conv_id", "turns", "roles", "known", "texts", "costs"])
         yield frame.astype({"conv_id": "Int64"})
 
 
-def _known(role: str | None) -> str | None:
-    return _role((role or "").strip().lower())
-
-
 def _write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for piece in batch.itertuples():
-            steps = repair_turns([_known(role) for role in piece.roles], piece.first, piece.last)
+            steps = repair_turns(list(piece.known), piece.first, piece.last)
             for i, (step, turn, role, text) in enumerate(zip(steps, piece.turns, piece.roles, piece.texts, strict=True)):
                 position = piece.position + i
                 last = piece.ending and i == len(steps) - 1
@@ -210,7 +206,7 @@ def repair(conversations: DataFrame) -> DataFrame:
             found.append(out)
         return pd.Series(found)
 
-    role = F.lower(F.trim("role"))
+    role = F.lower(F.regexp_replace("role", r"^\s+|\s+$", ""))
     ordered = (
         conversations.select(
             F.col("conv_id").cast("long").alias("conv_id"),
