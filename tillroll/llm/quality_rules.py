@@ -67,31 +67,31 @@ def line_fails(line: Column) -> Column:
     )
 
 
-def window_codes(words: Column, n_words: Column, mask: Column) -> Column:
-    """The three-word windows of a text as sorted longs.
+def _sorted_codes(words: Column, starts: Column, mask: Column, seed: int) -> Column:
+    """The three-word windows from each of ``starts`` on as sorted longs.
 
     Each window becomes one long: its hash above, its position in the low bits
     that ``mask`` covers.  Sorting them brings equal windows together, so the
     work stays near linear in the length of the text.
     """
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(n_words - 2, F.lit(0))),
-        lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
-        .bitwiseAND(F.bitwise_not(mask))
-        .bitwiseOR(i.cast("long")),
+    return F.sort_array(
+        F.transform(
+            starts,
+            lambda i: F.xxhash64(F.lit(seed), F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+            .bitwiseAND(F.bitwise_not(mask))
+            .bitwiseOR(i.cast("long")),
+        )
     )
-    return F.sort_array(windows)
 
 
-def _covered(ordered: Column, mask: Column) -> Column:
+def _twice(codes: Column, mask: Column) -> Column:
+    """Positions of the windows whose hash comes twice or more in sorted ``codes``."""
+
     def same(x: Column, other: Column) -> Column:
         return x.bitwiseOR(mask) == other.bitwiseOR(mask)
 
-    twice = F.filter(
-        ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1))
-    )
-    starts = F.transform(twice, lambda x: x.bitwiseAND(mask))
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2)))))
+    found = F.filter(codes, lambda x, i: same(x, F.get(codes, i - 1)) | same(x, F.get(codes, i + 1)))
+    return F.transform(found, lambda x: x.bitwiseAND(mask).cast("int"))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
@@ -149,9 +149,16 @@ def judge_lines(docs: DataFrame, row: str | None = None) -> DataFrame:
         .otherwise(F.col("lines"))
         .alias("good"),
     )
-    ordered = sized.withColumn(
-        "ordered", window_codes(F.col("words"), F.col("n_words"), F.col("mask"))
+    words, mask = F.col("words"), F.col("mask")
+    starts = F.when(F.col("n_words") > 2, F.sequence(F.lit(0), F.col("n_words") - 3)).otherwise(F.array().cast("array<int>"))
+    # In a very long text little room is left for the hash, and different windows
+    # can share one.  Those found are compared once more by another hash.
+    ordered = (
+        sized.withColumn("codes", _sorted_codes(words, starts, mask, 1))
+        .withColumn("again", _sorted_codes(words, _twice(F.col("codes"), mask), mask, 2))
+        .withColumn("twice", _twice(F.col("again"), mask))
     )
+    covered = F.flatten(F.transform("twice", lambda p: F.array(p, p + 1, p + 2)))
     measured = ordered.select(
         "doc_id",
         *carried,
@@ -159,7 +166,7 @@ def judge_lines(docs: DataFrame, row: str | None = None) -> DataFrame:
         F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
-        _covered(F.col("ordered"), F.col("mask")).cast("long").alias("n_repeat_words"),
+        F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"),
         (F.size("good") < F.col("n_lines")).alias("cut"),
         F.array_join("good", "\n").alias("clean_text"),
     )
