@@ -21,10 +21,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import small_batches
@@ -61,6 +63,7 @@ def running_hashes(codes: np.ndarray, length: int) -> np.ndarray:
 def tile(item: np.ndarray, doc: np.ndarray, least: int = MIN_TILE) -> list[tuple[int, int, int]]:
     """Tiles ``(item start, document start, length)``, longest first, none overlapping.
 
+    Of equally long ones the first in the item, then in the document, is taken.
     A common stretch of some length holds one of every smaller length, so the
     longest one left is found by bisection over the length.
     """
@@ -71,32 +74,41 @@ def tile(item: np.ndarray, doc: np.ndarray, least: int = MIN_TILE) -> list[tuple
         at = np.flatnonzero(taken[length:] == taken[:-length])
         return at, running_hashes(codes, length)[at]
 
-    def common(length: int) -> list[tuple[int, int, int]]:
+    def common(length: int) -> bool:
+        return bool(np.isin(free(item, item_used, length)[1], free(doc, doc_used, length)[1]).any())
+
+    def mark(length: int) -> Iterator[tuple[int, int, int]]:
         (a, a_hash), (b, b_hash) = free(item, item_used, length), free(doc, doc_used, length)
         order = np.argsort(b_hash, kind="stable")
         first = np.searchsorted(b_hash[order], a_hash)
         last = np.searchsorted(b_hash[order], a_hash, side="right")
-        return [
-            (x, y, length)
-            for x, lo, hi in zip(a.tolist(), first.tolist(), last.tolist(), strict=True)
-            for y in b[order[lo:hi]].tolist()
-            if np.array_equal(item[x : x + length], doc[y : y + length])
-        ]
+        places = b[order]
+        # Places in the document that were passed over stay taken, so each is looked at once.
+        passed: dict[int, int] = {}
+        for x, lo, hi in zip(a[first < last].tolist(), first[first < last].tolist(), last[first < last].tolist(), strict=True):
+            if item_used[x : x + length].any():
+                continue
+            at = passed.get(lo, lo)
+            while at < hi and doc_used[places[at] : places[at] + length].any():
+                at += 1
+            passed[lo] = at
+            if at < hi and np.array_equal(item[x : x + length], doc[places[at] : places[at] + length]):
+                y = int(places[at])
+                item_used[x : x + length] = doc_used[y : y + length] = True
+                yield x, y, length
 
     tiles, most = [], min(len(item), len(doc))
     while most >= least:
-        low, high, matches = least - 1, most, []
+        low, high = least - 1, most
         while low < high:
             length = (low + high + 1) // 2
-            if found := common(length):
-                low, matches = length, found
+            if common(length):
+                low = length
             else:
                 high = length - 1
-        for x, y, length in matches:
-            if not item_used[x : x + length].any() and not doc_used[y : y + length].any():
-                item_used[x : x + length] = doc_used[y : y + length] = True
-                tiles.append((x, y, length))
-        most = low
+        if low >= least:
+            tiles += mark(low)
+        most = low - 1
     return tiles
 
 
@@ -148,28 +160,31 @@ class Benchmark:
                     yield item_id, covered, tiles
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items in blocks of about ``BLOCK_CHARS``, each sent to all tasks."""
+    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = chars // BLOCK_CHARS + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Benchmark([(r["item_id"], r["text"]) for r in rows]))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for every document and benchmark item that it contains.
 
     Columns ``doc_id``, ``item_id``, ``coverage`` (of the item's words) and
     ``tiles`` with their ``item_start``, ``doc_start`` and ``length`` in words.
     """
-    spark = docs.sparkSession
-    small_batches(spark)
+    small_batches(docs.sparkSession)
     kinds = dict(docs.dtypes) | dict(benchmark.dtypes)
     schema = (
         f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, coverage double, "
         "tiles array<struct<item_start: int, doc_start: int, length: int>>"
     )
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(Benchmark([(r["item_id"], r["text"]) for r in rows]))
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+    def searched(shared: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [
                     (doc_id, item_id, covered, [dict(zip(("item_start", "doc_start", "length"), t, strict=True)) for t in tiles])
@@ -178,6 +193,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 ]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "coverage", "tiles"])
 
-        part = docs.select("doc_id", "text").mapInPandas(search, schema)
-        found = part if found is None else found.unionByName(part)
-    return found
+        return docs.select("doc_id", "text").mapInPandas(search, schema)
+
+    return reduce(DataFrame.unionByName, map(searched, _blocks(benchmark)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text contains no benchmark item; each row is judged by itself."""
+    small_batches(docs.sparkSession)
+
+    def clean(shared: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def judged(texts: pd.Series) -> pd.Series:
+            return pd.Series([next(shared.value.matches(text), None) is None for text in texts], dtype=bool)
+
+        return judged("text")
+
+    return reduce(DataFrame.where, map(clean, _blocks(benchmark)), docs)
