@@ -294,19 +294,35 @@ def whole_characters(kept: pd.Series) -> pd.Series:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number in the order of ``doc_id``."""
-    most = docs.groupBy("doc_id").count().where("doc_id is not null").agg(F.max("count")).first()[0] or 1
+    """``docs`` with a unique number in the order of ``doc_id``; repeated ones follow each other.
+
+    Without repeats, ``doc_id`` is that number itself.
+    """
     number = F.col("doc_id").cast("long")
-    if most > 1:
-        nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
-        number = F.when(number.isNotNull(), number * most + nth)
-    return docs.withColumn(ROW, number)
+    sizes = docs.where("doc_id is not null").groupBy(number.alias("doc_id")).agg(F.count("*").alias("copies"))
+    if not sizes.where("copies > 1").head():
+        return docs.withColumn(ROW, number)
+    ordered = sizes.repartitionByRange("doc_id").select("*", F.spark_partition_id().alias("part"))
+    ordered = stored(ordered, "repeated-ids")
+    # One row for each part.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("part").agg(F.sum("copies").alias("size"))
+    parts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    within = F.sum("copies").over(Window.partitionBy("part").orderBy("doc_id")) - F.col("copies")
+    firsts = ordered.withColumn("within", within).join(F.broadcast(parts), "part")
+    firsts = firsts.select("doc_id", (F.col("base") + F.col("within")).alias("_first"))
+    # Rows without a doc_id need no number; their texts keep them apart.
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    nth = F.row_number().over(Window.partitionBy("doc_id", unnamed).orderBy("text")) - 1
+    return docs.withColumn("_nth", nth).join(firsts, "doc_id", "left").withColumn(ROW, F.col("_first") + F.col("_nth"))
 
 
 def cut_repeats(docs: DataFrame, name: str = "cut") -> DataFrame:
     """``docs`` with a column ``name`` of ``n_bytes``, ``kept`` (binary) and ``removed`` runs."""
     small_batches(docs.sparkSession)
-    numbered = _numbered(docs)
+    # Other columns get plain names on the way, which none of those made here has.
+    own = {c: c if c in ("doc_id", "text") else f"other{i}" for i, c in enumerate(docs.columns)}
+    numbered = _numbered(docs.select(*(F.col(f"`{c}`").alias(n) for c, n in own.items()))).select(ROW, *own.values())
     texts = numbered.select(ROW, "text").where(F.col(ROW).isNotNull() & (F.octet_length("text") >= LENGTH))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), size // TASK_BYTES + 1)
@@ -320,4 +336,5 @@ def cut_repeats(docs: DataFrame, name: str = "cut") -> DataFrame:
         .agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
     )
     cut = cut_spans(F.col("text"), F.col("_spans"))
-    return numbered.join(spans.hint("shuffle_hash"), ROW, "left").withColumn(name, cut).drop(ROW, "_spans")
+    joined = numbered.join(spans.hint("shuffle_hash"), ROW, "left")
+    return joined.select(*(F.col(n).alias(c) for c, n in own.items()), cut.alias(name))
