@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import join_groups, stored
 
 
 def _checksum(edges: DataFrame) -> tuple:
@@ -18,8 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b``; null ends and loops are ignored.
     Large-star and small-star steps take turns: each node passes the smallest
     neighbour it knows to its larger, then to its smaller neighbours, until
-    every node points at its root.  A node with very many neighbours only ever
-    meets the one minimum taken over them.
+    every node points at its root.  The links of a node with very many
+    neighbours are joined to its minimum in pieces.
     """
     pairs = links.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
@@ -28,16 +28,17 @@ def components(links: DataFrame) -> DataFrame:
     seen = _checksum(edges)
     while seen[0]:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.min("root").alias("low"))
+        least = both.groupBy("node").agg(F.min("root").alias("low"), F.count("*").alias("links"))
         large = (
-            both.join(least, "node")
+            join_groups(both, least, "node", "links", ["root"], total=2 * seen[0])
             .where("root > node")
             .select(F.col("root").alias("node"), F.least("node", "low").alias("root"))
             .distinct()
         )
-        least = large.groupBy("node").agg(F.min("root").alias("low"))
+        # Every node has links to smaller ones only, so there are no more than before.
+        least = large.groupBy("node").agg(F.min("root").alias("low"), F.count("*").alias("links"))
         small = (
-            large.join(least, "node")
+            join_groups(large, least, "node", "links", ["root"], total=2 * seen[0])
             .select(F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root")).alias("node"), F.col("low").alias("root"))
             .distinct()
         )

@@ -26,12 +26,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillroll.llm.components import components
-from tillroll.llm.tables import shuffle_partitions, small_batches, stored
+from tillroll.llm.tables import join_groups, shuffle_partitions, small_batches, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -219,25 +219,45 @@ def near_prints(prints: DataFrame) -> DataFrame:
     return pieces.groupBy("task").applyInPandas(join, "a long, b long")
 
 
+def _grouped(docs: DataFrame, *extra: Column) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints (``print``) of all rows, and each distinct one with its number of ``copies`` and ``root``."""
+    small_batches(docs.sparkSession)
+    prints = stored(docs.select("doc_id", *extra, fingerprints(F.col("text")).alias("print")), "fingerprints")
+    distinct = prints.groupBy("print").agg(F.count("*").alias("copies"))
+    groups = components(near_prints(distinct.select("print"))).withColumnRenamed("node", "print")
+    rooted = distinct.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    return prints, stored(rooted, "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` of the group."""
-    small_batches(docs.sparkSession)
-    prints = stored(docs.select("doc_id", fingerprints(F.col("text")).alias("print")), "fingerprints")
+    prints, rooted = _grouped(docs)
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = components(near_prints(firsts.select("print"))).withColumnRenamed("node", "print")
-    rooted = firsts.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(ids, "root").select("print", "component_id"), "print").select(
+    parts = rooted.join(firsts, "print")
+    ids = parts.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("parts"))
+    found = stored(join_groups(parts, ids, "root", "parts", ["print"]).select("print", "copies", "component_id"), "near-duplicates")
+    return join_groups(prints, found, "print", "copies", ["doc_id"]).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group: that with the smallest ``doc_id``, or any if none has one.
 
-    Exact repeats of a row count once; rows without a ``doc_id`` stay.
+    Of several texts under one ``doc_id``, and of texts without one, that with
+    the smallest digest counts as the first.  Rows equal in ``doc_id`` and text
+    are copies of each other, whatever their other columns hold.
     """
-    groups = near_duplicates(docs)
-    if docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").head():
-        docs = docs.dropDuplicates()
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    # Rows without a doc_id sort last.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
+    prints, rooted = _grouped(docs, place.alias("place"))
+    firsts = prints.groupBy("print").agg(F.min("place").alias("first"))
+    parts = rooted.join(firsts, "print")
+    groups = parts.groupBy("root").agg(F.min("first").alias("kept"), F.count("*").alias("parts"), F.sum("copies").alias("rows"))
+    several = join_groups(parts, groups.where("rows > 1"), "root", "parts", ["print"]).select("print", "copies", "kept")
+    members = join_groups(prints, stored(several, "near-duplicate-groups"), "print", "copies", ["doc_id"])
+    members = stored(members.select("place", "kept"), "near-duplicates")
+    if members.where("place = kept").groupBy("place").count().where("count > 1").head():
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    dropped = members.where("place <> kept").select("place").distinct()
+    return docs.join(dropped, place == dropped["place"], "left_anti")

@@ -30,6 +30,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python tasks by at most ``BATCH_ROWS`` rows or ``BATCH_BYTES`` at a time.
 
@@ -46,7 +54,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, copies: str, spread_by: list[str], how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    copies: str,
+    spread_by: list[str],
+    how: str = "inner",
+    total: int | None = None,
 ) -> DataFrame:
     """``rows`` joined to ``groups``, which has one row for each ``key`` and its number of rows in ``copies``.
 
@@ -54,8 +68,10 @@ def join_groups(
     into pieces by a hash of ``spread_by``, and its group is repeated for each
     piece.  Pieces hold at least one row in ``PIECES``, so there are at most
     ``PIECES`` common keys to broadcast and twice as many repeated groups.
+    ``total``, the number of rows, is counted if not given.
     """
-    total = groups.agg(F.sum(copies)).first()[0] or 0
+    if total is None:
+        total = groups.agg(F.sum(copies)).first()[0] or 0
     pieces = F.ceil(F.col(copies) / (total // PIECES + 1))
     common = groups.select(key, pieces.alias("_pieces")).where("_pieces > 1")
     piece = F.pmod(F.xxhash64(*spread_by), F.coalesce("_pieces", F.lit(1)))
