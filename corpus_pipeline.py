@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, root)``, where ``root`` is the folder of the
 corpus tables, and returns the documents it kept with the columns they came
 with.  The last one returns token ids.  :func:`run` writes each stage's result
 to the shared work folder and hands it on.
+
+Every stage judges rows, not ids, so documents may share a ``doc_id`` or have
+none.  Null texts count as empty; the quality rules reject them.  Equal rows are
+copies, of which one stays.  An empty table stays empty, and other columns are
+passed on under any name up to the last stage.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_pairs, decontaminate, quality_rules, repeats, simhash
-from tillroll.llm.tables import read_corpus, stored
+from tillroll.llm.tables import free_name, read_corpus, stored
 
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,9 +35,10 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     A document of which nothing is left goes.
     """
-    cut = repeats.cut_repeats(docs, "_cut")
-    touched = F.size("_cut.removed") > 0
-    text = F.when(touched, repeats.whole_characters(F.col("_cut.kept"))).otherwise(F.col("text"))
+    name = free_name(docs, "cut")
+    cut = repeats.cut_repeats(docs, name)
+    touched = F.size(f"{name}.removed") > 0
+    text = F.when(touched, repeats.whole_characters(F.col(f"{name}.kept"))).otherwise(F.col("text"))
     left = cut.withColumn("text", text).where(~touched | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
@@ -41,8 +47,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = decontaminate.contaminated(docs, read_corpus(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return decontaminate.without_leaks(docs, read_corpus(spark, root, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
