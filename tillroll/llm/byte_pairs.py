@@ -227,3 +227,20 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", name: str
             )
 
     return docs.withColumn(name, joined(ids))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, name: str = "coded") -> DataFrame:
+    """``docs`` with the ``ids`` of ``text`` and the bytes ``decoded`` from them in column ``name``.
+
+    The same as :func:`encode` and :func:`decode` in one pass, with one Python worker for each task.
+    """
+    small_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast((Merges(ranks), Pieces(ranks)))
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        merges, pieces = shared.value
+        for rows in encode_batches(map(list, batches), merges.encode, pattern):
+            yield pd.DataFrame({"ids": rows, "decoded": [pieces.join(row) if len(row) else b"" for row in rows]})
+
+    return docs.withColumn(name, coded("text"))

@@ -98,12 +98,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     ranks = byte_pairs.read_ranks(byte_pairs.default_ranks())
-    encoded = byte_pairs.encode(read_corpus(spark, root, "documents").select("doc_id", "text"), ranks)
-    return byte_pairs.decode(encoded, ranks).select(
+    coded = byte_pairs.round_trip(read_corpus(spark, root, "documents").select("doc_id", "text"), ranks)
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
