@@ -53,10 +53,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = byte_pairs.read_ranks(byte_pairs.default_ranks())
-    encoded = byte_pairs.encode(docs.select("doc_id", "text"), ranks)
-    whole = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return byte_pairs.decode(encoded, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", whole.alias("round_trip")
+    coded = byte_pairs.round_trip(docs.select("doc_id", "text"), ranks)
+    whole = F.col("coded.decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", whole.alias("round_trip")
     )
 
 
