@@ -10,7 +10,10 @@ import os
 
 import duckdb
 
-TABLES = ("shops", "products", "members", "member_updates", "receipts", "receipt_lines")
+TABLES = (
+    *("shops", "products", "members", "member_updates", "receipts", "receipt_lines", "reward_entries"),
+    *("orders", "lineitem", "part", "customer"),
+)
 
 
 def data_root() -> str:

@@ -3,11 +3,14 @@ with the key columns that identify a row."""
 
 from tillroll.jobs import analyses as A
 from tillroll.jobs import incremental as INC
+from tillroll.jobs import imports as IMP
 from tillroll.jobs import ingest as ING
+from tillroll.jobs import offers as O
 from tillroll.plans import incremental as INCP
 from tillroll.plans import members as MEM
 from tillroll.plans import quality as Q
 from tillroll.operators import baskets as B
+from tillroll.operators import breakdowns, recommend, returning
 from tillroll.operators import customers as C
 from tillroll.operators import kpis, reports, shares, trends
 from tillroll.operators import products as P
@@ -143,4 +146,13 @@ CASES = {
     ),
     "kpi_monthly_refresh": (INC.kpi_monthly_refresh, INCP.KPI_MONTHLY_SQL, ["shop_id", "year_month"]),
     "nightly_refresh": (INC.nightly_refresh, INCP.KPI_MONTHLY_SQL, ["shop_id", "year_month"]),
+    "customer_recommendations": (
+        O.customer_recommendations,
+        recommend.CUSTOMER_RECOMMENDATIONS_SQL,
+        ["customer_id", "position"],
+    ),
+    "reward_return_rate": (O.reward_return_rate, returning.REWARD_RETURN_RATE_SQL, ["year", "redeemed"]),
+    "next_purchase_curve": (O.next_purchase_curve, returning.NEXT_PURCHASE_CURVE_SQL, ["segment", "day"]),
+    "breakdown_pack": (O.breakdown_pack, breakdowns.BREAKDOWN_PACK_SQL, ["breakdown", "group_values"]),
+    "mapped_sales_import": (IMP.mapped_sales_import, IMP.MAPPED_SALES_IMPORT_SQL, None),
 }

@@ -122,3 +122,9 @@ def test_affinity_with_a_thousand_categories(lines):
     assert found.count() == 2_000
     row = found.where("category_a = 'c0' and category_b = 'c1'").first()
     assert (row.pair_receipts, row.support, row.confidence, row.lift) == (1, 0.001, 0.5, 250.0)
+
+
+def test_drivers_have_a_total_row_even_when_sales_cancel_out(lines):
+    sales = lines([(1, "2024-05-01", 1, None, 1, "toys", 1, 10), (2, "2024-05-02", 1, None, 1, "toys", -1, -10)])
+    assert {r.category: r.sales for r in planning.sales_change_drivers(sales, 2024).collect()} == {"toys": 0, None: 0}
+    assert planning.sales_change_drivers(sales.limit(0), 2024).collect() == []
