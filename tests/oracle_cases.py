@@ -6,11 +6,12 @@ from tillroll.jobs import incremental as INC
 from tillroll.jobs import imports as IMP
 from tillroll.jobs import ingest as ING
 from tillroll.jobs import offers as O
+from tillroll.jobs import planning as PL
 from tillroll.plans import incremental as INCP
 from tillroll.plans import members as MEM
 from tillroll.plans import quality as Q
 from tillroll.operators import baskets as B
-from tillroll.operators import breakdowns, recommend, returning
+from tillroll.operators import breakdowns, duplicates, frames, recommend, returning
 from tillroll.operators import customers as C
 from tillroll.operators import kpis, reports, shares, trends
 from tillroll.operators import products as P
@@ -155,4 +156,6 @@ CASES = {
     "next_purchase_curve": (O.next_purchase_curve, returning.NEXT_PURCHASE_CURVE_SQL, ["segment", "day"]),
     "breakdown_pack": (O.breakdown_pack, breakdowns.BREAKDOWN_PACK_SQL, ["breakdown", "group_values"]),
     "mapped_sales_import": (IMP.mapped_sales_import, IMP.MAPPED_SALES_IMPORT_SQL, None),
+    "repeat_rate_any_frame": (PL.repeat_rate_any_frame, frames.REPEAT_RATE_ANY_FRAME_SQL, ["frame_start", "frame_end"]),
+    "duplicate_products": (PL.duplicate_products, duplicates.DUPLICATE_PRODUCTS_SQL, ["product_id", "other_id"]),
 }
