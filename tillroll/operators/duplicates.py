@@ -1,9 +1,9 @@
 """Products that are probably listed twice under slightly different names.
 
-Names are compared by their parts of three characters.  If two names share
-enough of them, they share one among the rarest parts of each: with ``n`` parts
-and a similarity of ``s``, among the first ``n - ceil(s * n) + 1``.  So only
-names with such a part in common are compared, never all pairs.
+Names are compared by their parts of three characters, the rarest first.  Two
+names that share enough parts have the first of these near the beginning of both
+lists, as what follows it must hold the rest.  So names meet through one of
+their rare parts, and those that cannot share enough after it are never compared.
 """
 
 from __future__ import annotations
@@ -31,21 +31,23 @@ def duplicate_products(products: DataFrame, min_similarity: float = 0.6) -> Data
     name = F.trim(F.regexp_replace(F.lower("product_name"), r"(?U)\s+", " "))
     named = products.select("product_id", name.alias("name")).where("name <> ''")
     # Each name is compared once, however many products have it.
-    split = named.select("name").distinct().withColumn("parts", name_parts(F.col("name")))
-    parts = split.select("name", F.explode("parts").alias("part"))
+    split = named.groupBy("name").agg(F.min("product_id").alias("id")).withColumn("parts", name_parts(F.col("name")))
+    parts = split.select("id", F.explode("parts").alias("part"))
     counts = parts.groupBy("part").agg(F.count("*").alias("names"))
-    rare = parts.join(counts, "part").groupBy("name").agg(F.sort_array(F.collect_list(F.struct("names", "part"))).alias("ranked"))
-    size = F.size("ranked")
-    first = F.slice("ranked", F.lit(1), (size - F.ceil(size * min_similarity - SLACK) + 1).cast("int"))
-    keyed = rare.select("name", F.col("ranked.part").alias("parts"), F.explode(first["part"]).alias("part"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    sizes = F.least(F.size("a.parts"), F.size("b.parts")) >= F.greatest(F.size("a.parts"), F.size("b.parts")) * min_similarity - SLACK
-    pairs = a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.name") < F.col("b.name")) & sizes)
-    both = F.size(F.array_intersect("x", "y"))
+    ranked = parts.join(counts, "part").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("names", "part")))["part"].alias("parts"))
+    placed = ranked.select("id", F.size("parts").alias("size"), F.posexplode("parts").alias("place", "part"))
+    # With n and m parts, this share of n + m must be common for the similarity.
+    share = min_similarity / (1 + min_similarity)
+    placed = placed.withColumn("left", F.col("size") - F.col("place")).where(F.col("left") >= F.col("size") * min_similarity - SLACK)
+    a, b = placed.alias("a"), placed.alias("b")
+    enough = F.least("a.left", "b.left") >= (F.col("a.size") + F.col("b.size")) * share - SLACK
+    pairs = a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.id") < F.col("b.id")) & enough)
+    pairs = pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("other_id")).distinct()
+    both = F.size(F.array_intersect("parts", "other_parts"))
     close = (
-        pairs.select(F.col("a.name").alias("name"), F.col("b.name").alias("other"), F.col("a.parts").alias("x"), F.col("b.parts").alias("y"))
-        .dropDuplicates(["name", "other"])
-        .select("name", "other", (both / (F.size("x") + F.size("y") - both)).alias("similarity"))
+        pairs.join(split, "id")
+        .join(split.select(F.col("id").alias("other_id"), F.col("name").alias("other"), F.col("parts").alias("other_parts")), "other_id")
+        .select("name", "other", (both / (F.size("parts") + F.size("other_parts") - both)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
     same = split.select("name", F.col("name").alias("other"), F.lit(1.0).alias("similarity"))

@@ -38,4 +38,4 @@ def purchase_sequences(sales: DataFrame, min_support: float = 0.05) -> DataFrame
     share = min(1.0, min_support * customers / held) * (1 - 1e-9)
     found = PrefixSpan(minSupport=share, maxPatternLength=ANY_LENGTH).findFrequentSequentialPatterns(histories)
     support = F.col("freq") / F.lit(customers)
-    return found.select(F.transform("sequence", F.sort_array).alias("sequence"), F.col("freq").alias("customers"), support.alias("support")).where(F.col("support") >= min_support)
+    return found.select(F.transform("sequence", lambda items: F.sort_array(items)).alias("sequence"), F.col("freq").alias("customers"), support.alias("support")).where(F.col("support") >= min_support)
