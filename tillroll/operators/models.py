@@ -14,58 +14,51 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, pct
 from tillroll.functions.ranking import with_grand_total
 from tillroll.operators.kpis import time_frame_filter
+from tillroll.session import checkpoint_root
+
+#: Groups of categories whose shares describe what a customer buys.
+MIX = 32
 
 
 def _signed_log(c: F.Column) -> F.Column:
     return F.signum(c) * F.log1p(F.abs(c))
 
 
-def customer_features(
-    sales: DataFrame, as_of: F.Column | None = None, categories: list[str] | None = None
-) -> DataFrame:
+def customer_features(sales: DataFrame, as_of: F.Column | None = None) -> DataFrame:
     """Per identified customer: recency_days (to ``as_of``, default the day
     after the last sale in the data), frequency, monetary, average order
-    value, shops visited and the share of spend in each category.
-
-    ``categories`` fixes the category columns (pass the product dimension's
-    labels); without it they are read from ``sales``, an extra pass."""
+    value, shops visited and the share of spend in each of ``MIX`` groups of
+    categories, chosen by a hash of the label."""
     known = sales.filter(F.col("customer_id").isNotNull())
     if as_of is None:
         as_of = F.date_add(known.select(F.to_date(F.max("sold_at"))).scalar(), 1)
+    group = F.pmod(F.xxhash64("category"), F.lit(MIX))
+    spent = [F.coalesce(F.sum(F.when(group == i, F.col("amount"))), F.lit(0)).cast("double") for i in range(MIX)]
     base = known.groupBy("customer_id").agg(
         F.date_diff(as_of, F.to_date(F.max("sold_at"))).alias("recency_days"),
         F.count_distinct("receipt_id").alias("frequency"),
         F.sum("amount").cast("double").alias("monetary"),
         F.count_distinct("shop_id").alias("shops"),
     )
-    if categories is None:
-        categories = [r[0] for r in known.select("category").distinct().collect()]
-    cats = sorted(set(categories))
-    mix = known.groupBy("customer_id").pivot("category", cats).agg(F.sum("amount").cast("double"))
-    share_cols = [
-        F.coalesce(F.try_divide(F.col(f"`{c}`"), F.col("_spend")), F.lit(0.0)).alias(f"mix_{i}")
-        for i, c in enumerate(cats)
-    ]
-    spend = sum(F.coalesce(F.abs(F.col(f"`{c}`")), F.lit(0.0)) for c in cats) if cats else F.lit(0.0)
-    mix = mix.withColumn("_spend", spend).select("customer_id", *share_cols)
+    mix = known.groupBy("customer_id").agg(F.array(*spent).alias("spent"))
+    total = F.aggregate("spent", F.lit(0.0), lambda sum_, x: sum_ + F.abs(x))
+    shares = F.transform("spent", lambda x: F.coalesce(F.try_divide(x, F.col("total")), F.lit(0.0)))
+    mix = mix.withColumn("total", total).select("customer_id", shares.alias("mix"))
     return base.join(mix, "customer_id").withColumn("aov", F.col("monetary") / F.col("frequency"))
 
 
-def customer_cluster_segments(
-    sales: DataFrame, k: int = 5, seed: int = 7, categories: list[str] | None = None
-) -> DataFrame:
+def customer_cluster_segments(sales: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Behavioural clusters of customers (k-means on standardised recency,
     frequency, spend, order value, shops and category mix)."""
-    features = customer_features(sales, categories=categories)
-    mix_cols = [c for c in features.columns if c.startswith("mix_")]
-    prepared = features.select(
+    checkpoint_root(sales.sparkSession)
+    prepared = customer_features(sales).select(
         "customer_id",
         "recency_days",
         "frequency",
@@ -75,9 +68,11 @@ def customer_cluster_segments(
         _signed_log(F.col("monetary")).alias("f_monetary"),
         _signed_log(F.col("aov")).alias("f_aov"),
         F.col("shops").cast("double").alias("f_shops"),
-        *mix_cols,
+        array_to_vector("mix").alias("f_mix"),
     )
-    inputs = ["f_recency", "f_frequency", "f_monetary", "f_aov", "f_shops", *mix_cols]
+    # The model passes over the features many times; they are built once.
+    prepared = prepared.checkpoint()
+    inputs = ["f_recency", "f_frequency", "f_monetary", "f_aov", "f_shops", "f_mix"]
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="_raw"),
@@ -241,7 +236,8 @@ def repeat_purchase_propensity(
     transformed = [
         _signed_log(F.col(c).cast("double")).alias(c) for c in PROPENSITY_INPUTS
     ]
-    data = data.select("customer_id", "label", *transformed)
+    checkpoint_root(sales.sparkSession)
+    data = data.select("customer_id", "label", *transformed).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(PROPENSITY_INPUTS), outputCol="_raw"),

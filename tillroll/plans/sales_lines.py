@@ -116,7 +116,7 @@ def sales_lines_from_clean(
         .distinct()
     )
     return (
-        sold.join(product_categories(products), "product_id", "left")
+        left_lookup(sold, product_categories(products), "product_id", spread_by="receipt_id")
         .withColumn("category", F.coalesce("category", F.lit("unknown")))
         .select(*SALES_COLUMNS, *receipt_extras, *line_extras)
     )
