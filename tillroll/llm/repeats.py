@@ -35,9 +35,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from tillroll.llm.tables import shuffle_partitions, small_batches, stored
 
@@ -287,10 +287,14 @@ def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=CUT.names)
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Bytes as text; characters of which only a part was kept are dropped."""
-    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+# So that a filter on the result does not make Spark cut every text twice.
+cut_spans = cut_spans.asNondeterministic()
+
+
+def whole_characters(kept: Column) -> Column:
+    """Bytes as text.  Characters of which only a part was kept are dropped, with any replacement characters."""
+    text = kept.cast("string")
+    return F.coalesce(F.try_validate_utf8(text), F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
