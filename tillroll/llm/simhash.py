@@ -259,5 +259,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     members = stored(members.select("place", "kept"), "near-duplicates")
     if members.where("place = kept").groupBy("place").count().where("count > 1").head():
         docs = docs.dropDuplicates(["doc_id", "text"])
-    dropped = members.where("place <> kept").select("place").distinct()
+    # The list grows with the documents, so it is joined alike at every size and never broadcast.
+    dropped = members.where("place <> kept").select("place").distinct().hint("shuffle_hash")
     return docs.join(dropped, place == dropped["place"], "left_anti")
