@@ -11,7 +11,8 @@ import os
 import duckdb
 
 TABLES = (
-    *("shops", "products", "members", "member_updates", "receipts", "receipt_lines", "reward_entries"),
+    *("shops", "products", "members", "member_updates", "receipts", "receipt_lines"),
+    *("reward_entries", "feedback"),
     *("orders", "lineitem", "part", "customer"),
 )
 

@@ -11,7 +11,7 @@ from tillroll.plans import incremental as INCP
 from tillroll.plans import members as MEM
 from tillroll.plans import quality as Q
 from tillroll.operators import baskets as B
-from tillroll.operators import breakdowns, duplicates, frames, recommend, returning
+from tillroll.operators import breakdowns, duplicates, frames, loyalty, recommend, returning
 from tillroll.operators import customers as C
 from tillroll.operators import kpis, reports, shares, trends
 from tillroll.operators import products as P
@@ -158,4 +158,5 @@ CASES = {
     "mapped_sales_import": (IMP.mapped_sales_import, IMP.MAPPED_SALES_IMPORT_SQL, None),
     "repeat_rate_any_frame": (PL.repeat_rate_any_frame, frames.REPEAT_RATE_ANY_FRAME_SQL, ["frame_start", "frame_end"]),
     "duplicate_products": (PL.duplicate_products, duplicates.DUPLICATE_PRODUCTS_SQL, ["product_id", "other_id"]),
+    "feedback_scorecard": (PL.feedback_scorecard, loyalty.FEEDBACK_SCORECARD_SQL, ["shop_id", "year_month"]),
 }
