@@ -1,37 +1,46 @@
 """Live reports on Structured Streaming.
 
-* ``HourlyShopSales``: each shop's sales per wall-clock hour of sale, emitted
-  once when the hour closes, with the receipts that arrived too late counted.
+* ``HourlyShopSales``: each shop's sales per wall-clock hour of sale, reported
+  once the hour has closed, with the receipts that arrived too late counted.
 * ``DailyKpiStream``: daily sales, orders and order value per shop, kept
   current as receipts and lines arrive (late ones added, post-voids removed).
 * ``MemberStream``: the member master kept current from the change feed,
   whatever the arrival order.
 
-Receipts and their lines are two streams of arriving files, read by one query
-so that each micro-batch sees both.  A micro-batch stages its tables and
-publishes them with its own number (:mod:`tillroll.plans.versions`).  A batch
-that Spark runs again after a failure finds its number published and changes
-nothing, or finds nothing and does the whole of it; the stream's checkpoint
-holds the source offsets.
+Receipts and lines arrive as files in two folders, in any order between the
+two.  Spark's streaming state remembers what each receipt adds to the sales so
+far, so a micro-batch reads and writes only what arrives, however long the
+history.  It appends the changes to a Parquet folder through Spark's file sink,
+which takes each micro-batch once, also after a restart; the reports add them
+up.  For many receipts, keep the state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``) instead of memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import MONEY, hour_start, ratio
+from tillroll.functions.columns import EPOCH, MICROS_PER_HOUR, MONEY, ratio, wall_micros
 from tillroll.plans import ingest
-from tillroll.plans.incremental import MONTH, ReceiptLoader
 from tillroll.plans.members import MEMBER_COLUMNS, merge_member_changes
-from tillroll.plans.versions import VersionedTables
-from tillroll.session import checkpoint_root
 from tillroll.sources.readers import PosTables
 from tillroll.sources.schemas import MEMBER_UPDATES, RECEIPT_LINES, RECEIPTS
 
-HOURLY_COLUMNS = ["shop_id", "window_start", "sales", "orders", "dropped_late"]
+#: What a micro-batch changes: cents sold, orders and late receipts of a shop and
+#: period, and the latest arrival seen, in microseconds.
+CHANGES = "shop_id bigint, period int, cents bigint, orders int, late int, clock bigint"
+#: What is known of a receipt: the row that counts, its lines and their sum.
+RECEIPT_STATE = (
+    "arrival bigint, shop_id bigint, period int, counts boolean, on_time boolean, lines array<bigint>, cents bigint"
+)
 
 
 def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_trigger: int | None) -> DataFrame:
@@ -41,228 +50,224 @@ def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_
     return reader.parquet(source)
 
 
-def sales_stream(spark: SparkSession, receipts: str, lines: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving receipts and lines as one stream with the columns ``receipt``
-    and ``line``, one of which is NULL in each row."""
-    receipt = F.struct(*RECEIPTS.fieldNames())
-    line = F.struct(*RECEIPT_LINES.fieldNames())
-    arriving_receipts = file_stream(spark, RECEIPTS, receipts, files_per_trigger).select(
-        receipt.alias("receipt"), F.lit(None).cast(RECEIPT_LINES).alias("line")
-    )
-    arriving_lines = file_stream(spark, RECEIPT_LINES, lines, files_per_trigger).select(
-        F.lit(None).cast(RECEIPTS).alias("receipt"), line.alias("line")
+def append_stream(rows: DataFrame, folder: str, available_now: bool) -> StreamingQuery:
+    """Append a stream's rows to ``folder/rows``, once each."""
+    writer = (
+        rows.writeStream.format("parquet")
+        .option("path", os.path.join(folder, "rows"))
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
     )
-    return arriving_receipts.unionByName(arriving_lines)
-
-
-def run_batches(stream: DataFrame, apply_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
-    checkpoint_root(stream.sparkSession)
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-class HourlyShopSales:
-    """Hourly sales per shop from receipt files arriving in ``receipts`` and
-    line files arriving in ``lines`` (state under ``state_dir``).
+class SalesStream:
+    """Changes of sales per shop and period, from arriving receipts and lines.
 
-    A receipt counts once, by its earliest-arriving row, if that row is valid,
-    completed and received less than ``grace_hours`` after the end of its
-    hour.  The latest ``received_at`` seen is the stream's clock: an hour
-    closes, and is emitted, once the clock passes its grace.  A row without a
-    ``receipt_id`` only moves the clock, so a quiet feed can still close its
-    hours."""
+    ``period`` numbers the period of a sale and ``on_time`` tells whether a
+    receipt row came in time.  Of several rows of a receipt the latest arrival
+    counts, or with ``first_counts`` the earliest."""
+
+    first_counts = False
 
     def __init__(self, spark: SparkSession, receipts: str, lines: str, shops: DataFrame, state_dir: str,
-                 grace_hours: int = 2, files_per_trigger: int | None = None):
+                 files_per_trigger: int | None = None):
         self.spark = spark
         self.receipts = receipts
         self.lines = lines
         self.shops = shops
-        self.store = VersionedTables(spark, state_dir)
-        self.grace = F.make_dt_interval(hours=F.lit(grace_hours))
+        self.state_dir = state_dir
         self.files_per_trigger = files_per_trigger
 
-    def first_rows(self, arrived: DataFrame) -> DataFrame:
-        """The earliest-arriving row of each receipt, with its hour, whether
-        it is a valid sale and when its hour closes."""
+    def period(self) -> Column:
+        raise NotImplementedError
+
+    def on_time(self) -> Column:
+        return F.lit(True)
+
+    def arrivals(self) -> DataFrame:
+        """Receipt rows and lines as one stream.  No column but the key is
+        NULL, as whole numbers would reach pandas as inexact floats."""
         known = self.shops.select("shop_id", F.lit(True).alias("_shop_known")).distinct()
-        row = F.struct("received_at", "status", "shop_id", "sold_at")
-        first = (
-            ingest.normalise_receipts(arrived.filter(F.col("receipt_id").isNotNull()))
-            .groupBy("receipt_id")
-            .agg(F.min(row).alias("first"))
-            .select("receipt_id", "first.*")
+        receipts = file_stream(self.spark, RECEIPTS, self.receipts, self.files_per_trigger)
+        counts = ingest.receipt_reject_reason().isNull() & (F.col("status") == "completed")
+        voided = F.coalesce(F.col("status") == "voided", F.lit(False)).cast("int")
+        receipt_rows = (
+            ingest.normalise_receipts(receipts)
+            .join(F.broadcast(known), "shop_id", "left")
+            .select(
+                "receipt_id",
+                F.lit(True).alias("is_receipt"),
+                # At the same moment, a voided row is the later one.
+                F.coalesce(wall_micros("received_at") * 2 + voided, F.lit(0)).alias("arrival"),
+                F.coalesce("shop_id", F.lit(0)).alias("shop_id"),
+                F.coalesce(self.period(), F.lit(0)).cast("int").alias("period"),
+                F.coalesce(counts, F.lit(False)).alias("counts"),
+                F.coalesce(self.on_time(), F.lit(False)).alias("on_time"),
+                F.lit(0).cast("bigint").alias("line"),
+                F.lit(0).cast("bigint").alias("cents"),
+            )
         )
-        start = hour_start("sold_at")
-        valid = ingest.receipt_reject_reason().isNull() & F.coalesce(F.col("status") == "completed", F.lit(False))
-        return first.join(known, "shop_id", "left").select(
+        lines = file_stream(self.spark, RECEIPT_LINES, self.lines, self.files_per_trigger)
+        zero = F.lit(0).cast("bigint")
+        line_rows = lines.where("receipt_id IS NOT NULL AND net_amount IS NOT NULL").select(
             "receipt_id",
-            "shop_id",
-            "received_at",
-            start.alias("window_start"),
-            (start + F.make_dt_interval(hours=F.lit(1)) + self.grace).alias("closes_at"),
-            valid.alias("valid"),
+            F.lit(False).alias("is_receipt"),
+            zero.alias("arrival"),
+            zero.alias("shop_id"),
+            F.lit(0).alias("period"),
+            F.lit(False).alias("counts"),
+            F.lit(False).alias("on_time"),
+            F.xxhash64("line_no", "product_id", "quantity", "net_amount").alias("line"),
+            (F.col("net_amount") * 100).cast("bigint").alias("cents"),
         )
+        return receipt_rows.unionByName(line_rows)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        done, clock = self.store.last()
-        if batch_id + 1 <= done:
-            return
-        self.store.begin(batch_id + 1)
-        batch = batch.checkpoint()
-        self.store.add("lines", batch.filter("line IS NOT NULL").select("line.*"))
-        arrived = batch.filter("receipt IS NOT NULL").select("receipt.*")
-        new = self.first_rows(arrived)
-        seen = self.store.read("first_rows")
-        if seen is not None:
-            new = new.join(seen.select("receipt_id"), "receipt_id", "left_anti")
-        in_time = F.col("received_at") < F.col("closes_at")
-        if clock is not None:
-            # A row delivered after its hour was emitted is late whatever it says.
-            in_time = in_time & (F.col("closes_at") > F.lit(clock).cast("timestamp_ntz"))
-        self.store.add("first_rows", new.withColumn("on_time", in_time))
-        latest = arrived.agg(F.max("received_at")).first()[0]
-        now = max((t for t in (clock, latest) if t is not None), default=None)
-        if now is not None:
-            self.store.add("hourly", self.closed_hours(clock, now))
-        self.store.publish(now)
-
-    def closed_hours(self, before, now) -> DataFrame:
-        """Sales and orders of the hours that close after ``before`` and no
-        later than ``now``."""
-        closing = F.col("closes_at") <= F.lit(now).cast("timestamp_ntz")
-        if before is not None:
-            closing = closing & (F.col("closes_at") > F.lit(before).cast("timestamp_ntz"))
-        counted = self.store.read("first_rows").filter(closing & F.col("valid") & F.col("on_time"))
-        totals = (
-            self.store.read("lines")
-            .filter(F.col("net_amount").isNotNull())
-            .join(counted.select("receipt_id"), "receipt_id", "left_semi")
-            .distinct()
-            .groupBy("receipt_id")
-            .agg(F.sum("net_amount").alias("line_total"))
+    def start(self, available_now: bool = True) -> StreamingQuery:
+        changes = self.arrivals().groupBy("receipt_id").applyInPandasWithState(
+            receipt_changes(self.first_counts), CHANGES, RECEIPT_STATE, "append", "NoTimeout"
         )
+        return append_stream(changes, self.state_dir, available_now)
+
+    def changes(self) -> DataFrame:
+        return self.spark.read.schema(CHANGES).parquet(os.path.join(self.state_dir, "rows"))
+
+    def totals(self) -> DataFrame:
+        """Sales, orders and late receipts of each shop and period with orders."""
         return (
-            counted.join(totals, "receipt_id", "left")
-            .groupBy("shop_id", "window_start")
+            self.changes()
+            .groupBy("shop_id", "period")
             .agg(
-                F.coalesce(F.sum("line_total"), F.lit(0)).cast(MONEY).alias("sales"),
-                F.count(F.lit(1)).alias("orders"),
+                (F.sum("cents").cast("decimal(22,0)") / 100).cast(MONEY).alias("sales"),
+                F.sum("orders").alias("orders"),
+                F.sum("late").alias("late"),
             )
+            .where("orders > 0")
         )
 
-    def start(self, available_now: bool = True) -> StreamingQuery:
-        stream = sales_stream(self.spark, self.receipts, self.lines, self.files_per_trigger)
-        return run_batches(stream, self.apply_batch, self.store.path("_checkpoints"), available_now)
+
+def receipt_changes(first_counts: bool):
+    """The state function of :class:`SalesStream`, called for each receipt with new rows."""
+
+    def share(arrival, shop_id, period, counts, on_time, lines, cents):
+        """(shop, period, cents, orders, late) that a receipt adds, or None."""
+        if not counts:
+            return None
+        if first_counts:
+            return (shop_id, period, cents, 1, 0) if on_time else (shop_id, period, 0, 0, 1)
+        return (shop_id, period, cents, 1, 0) if lines else None
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = tuple(state.get) if state.exists else (-1, 0, 0, False, False, [], 0)
+        row, lines, cents = before[:5], set(before[5]), before[6]
+        clock = 0
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                if not r.is_receipt:
+                    if r.line not in lines:
+                        lines.add(int(r.line))
+                        cents += int(r.cents)
+                    continue
+                clock = max(clock, int(r.arrival) // 2)
+                newer = r.arrival < row[0] if first_counts else r.arrival > row[0]
+                if newer or row[0] < 0:
+                    row = (int(r.arrival), int(r.shop_id), int(r.period), bool(r.counts), bool(r.on_time))
+        after = (*row, sorted(lines), cents)
+        old, new = share(*before), share(*after)
+        out = []
+        if old != new:
+            if old:
+                out.append((*old[:2], *(-n for n in old[2:]), clock))
+            if new:
+                out.append((*new, clock))
+        elif clock:
+            out.append((0, 0, 0, 0, 0, clock))
+        # Rows without a key are no receipt; they only move the clock.
+        if key[0] is not None and not pd.isna(key[0]):
+            state.update(after)
+        else:
+            out = [(0, 0, 0, 0, 0, clock)]
+        yield pd.DataFrame(out, columns=["shop_id", "period", "cents", "orders", "late", "clock"])
+
+    return update
+
+
+class HourlyShopSales(SalesStream):
+    """Hourly sales per shop from receipt files arriving in ``receipts`` and
+    line files arriving in ``lines`` (state under ``state_dir``).
+
+    A receipt counts once, by its earliest-arriving row, if that row is valid,
+    completed and received less than ``grace_hours`` after the end of its
+    hour.  The latest ``received_at`` seen is the stream's clock: an hour
+    closes, and enters the report, once the clock passes its grace.  Receipts
+    that come later are counted as dropped; lines that come later are still
+    added to their receipt.  A row without a ``receipt_id`` only moves the
+    clock, so a quiet feed can still close its hours."""
+
+    first_counts = True
+
+    def __init__(self, spark: SparkSession, receipts: str, lines: str, shops: DataFrame, state_dir: str,
+                 grace_hours: int = 2, files_per_trigger: int | None = None):
+        super().__init__(spark, receipts, lines, shops, state_dir, files_per_trigger)
+        self.grace_hours = grace_hours
+
+    def period(self) -> Column:
+        return F.floor(wall_micros("sold_at") / MICROS_PER_HOUR)
+
+    def closes_at(self, hour: Column) -> Column:
+        return (hour + 1 + self.grace_hours).cast("bigint") * MICROS_PER_HOUR
+
+    def on_time(self) -> Column:
+        return wall_micros("received_at") < self.closes_at(self.period())
 
     def report(self) -> DataFrame:
-        """The hours emitted so far, with the late receipts each one dropped."""
-        late = (
-            self.store.read("first_rows")
-            .filter(F.col("valid") & ~F.col("on_time"))
-            .groupBy("shop_id", "window_start")
-            .agg(F.count(F.lit(1)).alias("dropped_late"))
-        )
+        """The hours closed so far, with the late receipts each one dropped."""
+        clock = self.changes().agg(F.max("clock")).first()[0] or 0
+        start = F.timestamp_add("HOUR", F.col("period"), F.lit(EPOCH).cast("timestamp_ntz"))
         return (
-            self.store.read("hourly")
-            .join(late, ["shop_id", "window_start"], "left")
-            .withColumn("dropped_late", F.coalesce("dropped_late", F.lit(0)).cast("bigint"))
-            .select(*HOURLY_COLUMNS)
+            self.totals()
+            .where(self.closes_at(F.col("period")) <= clock)
+            .select("shop_id", start.alias("window_start"), "sales", "orders", F.col("late").alias("dropped_late"))
         )
 
 
-class DailyKpiStream:
+class DailyKpiStream(SalesStream):
     """Daily sales, orders and order value per shop, kept current from
     receipt files arriving in ``receipts`` and line files arriving in
-    ``lines`` (state under ``state_dir``).  An arriving receipt or line has
-    its receipt derived again from all its rows so far."""
+    ``lines`` (state under ``state_dir``)."""
 
     def __init__(self, tables: PosTables, receipts: str, lines: str, state_dir: str,
                  files_per_trigger: int | None = None):
-        self.spark = tables.spark
-        self.receipts = receipts
-        self.lines = lines
-        self.files_per_trigger = files_per_trigger
-        self.loader = ReceiptLoader(tables, state_dir)
-        self.store = self.loader.store
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 <= self.store.last()[0]:
-            return
-        self.store.begin(batch_id + 1)
-        batch = batch.checkpoint()
-        self.store.add("receipt_log", batch.filter("receipt IS NOT NULL").select("receipt.*"))
-        self.store.add("line_log", batch.filter("line IS NOT NULL").select("line.*"))
-        affected = batch.select(F.coalesce("receipt.receipt_id", "line.receipt_id").alias("receipt_id")).distinct()
-        history = self.store.read("receipt_log").join(affected, "receipt_id", "left_semi")
-        lines = self.store.read("line_log").join(affected, "receipt_id", "left_semi")
-        months = self.loader.apply(history, lines, affected)
-        daily = (
-            self.loader.sales_lines()
-            .filter(F.col(MONTH).isin(months))
-            .groupBy(MONTH, "shop_id", F.to_date("sold_at").alias("sale_date"))
-            .agg(F.sum("amount").cast(MONEY).alias("sales"), F.count_distinct("receipt_id").alias("orders"))
-            .withColumn("aov", ratio("sales", "orders"))
-        )
-        self.store.write("daily_kpis", daily, MONTH, months)
-        self.store.publish()
+        super().__init__(tables.spark, receipts, lines, tables.shops, state_dir, files_per_trigger)
 
-    def start(self, available_now: bool = True) -> StreamingQuery:
-        stream = sales_stream(self.spark, self.receipts, self.lines, self.files_per_trigger)
-        return run_batches(stream, self.apply_batch, self.store.path("_checkpoints"), available_now)
+    def period(self) -> Column:
+        return F.unix_date(F.to_date("sold_at"))
 
     def table(self) -> DataFrame:
-        return self.store.read("daily_kpis").select("shop_id", "sale_date", "sales", "orders", "aov")
+        return self.totals().select(
+            "shop_id", F.date_from_unix_date("period").alias("sale_date"), "sales", "orders",
+            ratio("sales", "orders").alias("aov"),
+        )
 
 
 class MemberStream:
     """The member master kept current from change files arriving in
     ``source``, starting from ``members`` (state under ``state_dir``).
 
-    The touched customers are derived again from the starting table and all
-    their changes so far.  The master is kept in ``buckets`` parts, of which
-    a micro-batch rewrites the touched ones; use more for a larger master."""
+    A micro-batch only appends its changes.  :meth:`table` merges them into the
+    starting table in the order in which they were made."""
 
     def __init__(self, spark: SparkSession, members: DataFrame, source: str, state_dir: str,
-                 files_per_trigger: int | None = None, buckets: int = 16):
+                 files_per_trigger: int | None = None):
         self.spark = spark
         self.members = members
         self.source = source
-        self.store = VersionedTables(spark, state_dir)
+        self.state_dir = state_dir
         self.files_per_trigger = files_per_trigger
-        self.buckets = buckets
-
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("string"))
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The starting table is batch 1.
-        if batch_id + 2 <= self.store.last()[0]:
-            return
-        self.store.begin(batch_id + 2)
-        self.store.add("change_log", batch)
-        affected = batch.select("customer_id").distinct().checkpoint()
-        base = self.members.join(affected, "customer_id", "left_semi")
-        changes = self.store.read("change_log").join(affected, "customer_id", "left_semi")
-        merged = self._bucket(merge_member_changes(base, changes))
-        buckets = sorted(r[0] for r in self._bucket(affected).select("bucket").distinct().collect())
-        self.store.upsert("members", merged, "customer_id", affected, "bucket", buckets)
-        self.store.publish()
-
-    def initialise(self) -> None:
-        """Publish the starting table unless a previous run did."""
-        if self.store.last()[0]:
-            return
-        start = self._bucket(self.members.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-        self.store.begin(1)
-        every_bucket = [str(b) for b in range(self.buckets)]
-        self.store.write("members", start.select(*MEMBER_COLUMNS, "bucket"), "bucket", every_bucket)
-        self.store.publish()
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        self.initialise()
         stream = file_stream(self.spark, MEMBER_UPDATES, self.source, self.files_per_trigger)
-        return run_batches(stream, self.apply_batch, self.store.path("_checkpoints"), available_now)
+        return append_stream(stream, self.state_dir, available_now)
 
     def table(self) -> DataFrame:
-        return self.store.read("members").select(*MEMBER_COLUMNS)
+        changes = self.spark.read.schema(MEMBER_UPDATES).parquet(os.path.join(self.state_dir, "rows"))
+        return merge_member_changes(self.members, changes).select(*MEMBER_COLUMNS)
