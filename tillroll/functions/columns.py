@@ -60,15 +60,3 @@ def wall_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp
     (timestamp_ntz), independent of the session time zone."""
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), _col(ts))
-
-
-def event_time(micros: Column) -> Column:
-    """A zoned timestamp carrying wall-clock microseconds, for streaming
-    watermarks (which need a zoned event time)."""
-    return F.timestamp_micros(micros)
-
-
-def hour_start(ts: str | Column) -> Column:
-    """The wall-clock hour [h, h+1) that contains ``ts`` (timestamp_ntz)."""
-    c = _col(ts)
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
