@@ -9,6 +9,7 @@ from tillroll.session import work_dir
 from tillroll.jobs import analyses
 from tillroll.operators import reports, shares, trends
 from tillroll.operators.kpis import time_frame_filter
+from tillroll.plans import sales_lines
 from tillroll.plans.sales_lines import SALES_COLUMNS, load_sales_lines
 from tillroll.sources import PosTables, read_table
 from tillroll.sources.schemas import RECEIPTS
@@ -100,3 +101,13 @@ def test_other_column_names_are_read_as_the_declared_ones(spark, tiny):
     PosTables(spark, tiny).shops.withColumnRenamed("shop_id", "store_no").write.parquet(f"{root}/shops")
     renamed = PosTables(spark, root, delivered_as={"shops": {"shop_id": "store_no"}}).shops
     assert sorted(map(str, renamed.collect())) == sorted(map(str, PosTables(spark, tiny).shops.collect()))
+
+
+def test_join_tasks_grow_with_the_lines(spark, tiny, monkeypatch):
+    tables = PosTables(spark, tiny)
+    few = load_sales_lines(tables)
+    size = sales_lines.table_bytes(spark, tiny, "receipt_lines")
+    monkeypatch.setattr(sales_lines, "TASK_BYTES", -(-size // 23))
+    many = load_sales_lines(tables)
+    assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
+    assert many.count() == few.count() and many.exceptAll(few).isEmpty()
