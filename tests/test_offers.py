@@ -146,3 +146,11 @@ def test_deliveries_with_other_names_give_equal_rows(spark, tmp_path):
     assert sorted((r[0], r[-1]) for r in results[0] if r[-1]) == [(3, "null_sold_at"), (4, "missing_amount"), (5, "orphan")]
     with pytest.raises(ValueError, match="colour"):
         mapped_sales_lines(spark, folders["parquet"], {**mapping, "lines": {"table": "p", "columns": {"colour": "bon"}}})
+
+
+def test_candidates_of_a_customer_are_not_shuffled(lines, spark):
+    rows = [(c, "2024-01-01", c, p, 1, 1) for c in range(4) for p in range(c + 2)]
+    products = spark.range(9).withColumnRenamed("id", "product_id")
+    found = recommend.customer_recommendations(lines(rows), products)
+    above, join, _ = found._jdf.queryExecution().executedPlan().toString().partition("BroadcastHashJoin")
+    assert join and "Exchange" not in above
