@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
 from tillroll.jobs import analyses
+from tillroll.jobs.ingest import ingest_lines
 from tillroll.operators import reports, shares, trends
 from tillroll.operators.kpis import time_frame_filter
 from tillroll.plans import sales_lines
+from tillroll.plans.ingest import clean_receipts
 from tillroll.plans.sales_lines import SALES_COLUMNS, load_sales_lines
 from tillroll.sources import PosTables, read_table
 from tillroll.sources.schemas import RECEIPTS
@@ -111,3 +113,13 @@ def test_join_tasks_grow_with_the_lines(spark, tiny, monkeypatch):
     many = load_sales_lines(tables)
     assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
     assert many.count() == few.count() and many.exceptAll(few).isEmpty()
+
+
+def test_tasks_that_check_lines_grow_with_the_lines(spark, tiny, monkeypatch):
+    tables = PosTables(spark, tiny)
+    clean = clean_receipts(tables.receipts, tables.shops)
+    few = ingest_lines(tables, clean, work_dir(spark, "tests", fresh=True))
+    monkeypatch.setattr(sales_lines, "TASK_BYTES", -(-sales_lines.table_bytes(spark, tiny, "receipt_lines") // 23))
+    many = ingest_lines(tables, clean, work_dir(spark, "tests", fresh=True))
+    assert len(many.inputFiles()) >= 20 > len(few.inputFiles())
+    assert many.count() == few.count() and many.exceptAll(few).isEmpty()
