@@ -10,6 +10,7 @@ from tillroll.jobs import analyses
 from tillroll.jobs.ingest import ingest_lines
 from tillroll.operators import reports, shares, trends
 from tillroll.operators.kpis import time_frame_filter
+from tillroll.operators.products import product_performance
 from tillroll.plans import sales_lines
 from tillroll.plans.ingest import clean_receipts
 from tillroll.plans.sales_lines import SALES_COLUMNS, load_sales_lines
@@ -115,6 +116,22 @@ def test_join_tasks_grow_with_the_lines(spark, tiny, monkeypatch):
     assert many.count() == few.count() and many.exceptAll(few).isEmpty()
 
 
+def test_shuffles_start_with_more_partitions_for_more_lines(spark, tiny, monkeypatch):
+    size = sales_lines.table_bytes(spark, tiny, "receipt_lines")
+    monkeypatch.setattr(sales_lines, "TASK_BYTES", -(-size // 300))
+    before = spark.conf.get(sales_lines.FIRST_PARTITIONS, None)
+    try:
+        plan = product_performance(load_sales_lines(PosTables(spark, tiny)))
+        tasks = sales_lines.join_tasks(PosTables(spark, tiny))
+        assert tasks > 200 and spark.conf.get(sales_lines.FIRST_PARTITIONS) == str(2 * tasks)
+        assert plan.count() > 0
+    finally:
+        if before is None:
+            spark.conf.unset(sales_lines.FIRST_PARTITIONS)
+        else:
+            spark.conf.set(sales_lines.FIRST_PARTITIONS, before)
+
+
 def test_tasks_that_check_lines_grow_with_the_lines(spark, tiny, monkeypatch):
     tables = PosTables(spark, tiny)
     clean = clean_receipts(tables.receipts, tables.shops)
