@@ -96,6 +96,13 @@ def test_breakdowns_take_any_fields(spark, lines):
         breakdowns.breakdown_pack(sales, shops, {"a": ["colour"]})
 
 
+def test_breakdowns_read_the_sales_once(spark, lines, capsys):
+    sales = lines([(1, "2024-03-04T09:00", 1, 1, 1, 10)]).selectExpr("*", "'store' AS channel", "'card' AS payment_type")
+    shops = spark.createDataFrame([(1, "North", "mall")], "shop_id long, region_name string, format string")
+    breakdowns.breakdown_pack(sales, shops, {"a": ["category", "hour"]}).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 2
+
+
 MEMBERS = "customer_id long, full_name string, email string, birth_year int"
 
 

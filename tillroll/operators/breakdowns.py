@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY, pct
@@ -60,18 +60,28 @@ def breakdown_pack(sales: DataFrame, shops: DataFrame, breakdowns: Mapping[str,
     groups = with_orders_and_customers(
         spread.select("level.*", "receipt_id", "customer_id", "amount"), key, {"sales": F.sum("amount")}
     )
-    above = groups.select(
-        "breakdown", F.col("group_values").alias("_above"), F.col("sales").alias("_sales"), F.col("customers").alias("_customers")
+    # Each group goes to the window of the group above it and heads a window of its own,
+    # so the groups are computed once.
+    shorter = F.slice("group_values", F.lit(1), F.greatest(F.size("group_values") - 1, F.lit(0)))
+    above = F.when(F.size("group_values") > 0, shorter)
+    places = F.array(
+        F.struct(above.alias("under"), F.lit(False).alias("head")),
+        F.struct(F.col("group_values").alias("under"), F.lit(True).alias("head")),
     )
-    size = F.size("group_values")
-    shorter = F.when(size > 0, F.slice("group_values", F.lit(1), F.greatest(size - 1, F.lit(0))))
-    return groups.withColumn("_above", shorter).join(above, ["breakdown", "_above"], "left").select(
-        *key,
-        F.col("sales").cast(MONEY).alias("sales"),
-        "orders",
-        "customers",
-        pct("sales", "_sales").alias("share_pct"),
-        pct("customers", "_customers").alias("reach_pct"),
+    family = Window.partitionBy("breakdown", "under")
+    return (
+        groups.select("*", F.inline(places))
+        .withColumn("_sales", F.max(F.when(F.col("head"), F.col("sales"))).over(family))
+        .withColumn("_customers", F.max(F.when(F.col("head"), F.col("customers"))).over(family))
+        .where(~F.col("head"))
+        .select(
+            *key,
+            F.col("sales").cast(MONEY).alias("sales"),
+            "orders",
+            "customers",
+            pct("sales", "_sales").alias("share_pct"),
+            pct("customers", "_customers").alias("reach_pct"),
+        )
     )
 
 
