@@ -212,6 +212,16 @@ def test_token_files_give_back_every_id_in_order(frame, odd_rows, spark, tmp_pat
         start += len(ids)
 
 
+def test_token_ids_are_gathered_into_few_records_and_read_without_a_shuffle(frame, spark, tmp_path):
+    path = f"{tmp_path}/ids"
+    token_files.write_ids(frame([(7, f"text {i}") for i in range(2_500)]), token_files.default_tokenizer(), 2, path)
+    assert spark.read.parquet(path).count() == 1
+    found = token_files.read_ids(spark, path)
+    assert found.count() == 2_500
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(part#" not in plan.split("BroadcastExchange")[0]
+
+
 def test_shards_have_gapless_slots_and_growth_moves_rows_into_the_new_shard_only(frame, odd_rows, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 20)
     tree = sharding.even_tree(9)

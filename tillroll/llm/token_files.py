@@ -1,8 +1,8 @@
 """Token ids of a corpus as range-coded binary files, in ascending ``doc_id`` order.
 
 The corpus is dealt out by ranges of ``doc_id``.  Every task encodes its
-documents with a tokenizer, ends each with an end id and packs the ids of a
-batch of documents into blocks (:mod:`tillroll.llm.range_coder`).  A batch is
+documents with a tokenizer, ends each with an end id and packs the ids of many
+documents into blocks (:mod:`tillroll.llm.range_coder`).  These documents are
 one record: where its part begins in the corpus, the documents' ids and sizes,
 and the coded blocks.  Records are kept in a Parquet folder, so Spark's commit
 leaves whole files only, on any file system it writes to.
@@ -29,6 +29,9 @@ from tillroll.llm.tables import small_batches
 
 RECORD = "part int, start long, n_ids long, docs binary, missing binary, sizes binary, blocks binary"
 
+#: Documents are gathered up to this many ids, as the coder is fastest with all its lanes in use.
+RECORD_IDS = range_coder.BLOCK_IDS * range_coder.LANES
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -55,7 +58,7 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
             found = model.encode_batch_fast(words, add_special_tokens=False)
             return [np.array(word.ids, "<u4").tobytes() for word in found]
 
-        part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4")
+        part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<i4")
         keys: list[pd.Series] = []
 
         def texts() -> Iterator[list[str | None]]:
@@ -63,22 +66,31 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
                 keys.append(batch["doc_id"])
                 yield list(batch["text"])
 
-        for rows in encode_batches(texts(), encode):
-            own = keys.pop(0)
-            rows = [np.concatenate((row, end)) for row in rows]
-            ids = np.concatenate(rows)
-            yield pd.DataFrame(
+        def record(held: list[tuple[pd.Series, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+            docs, sizes, ids = zip(*held, strict=True)
+            own = pd.concat(docs)
+            return pd.DataFrame(
                 {
                     "part": [part],
                     "start": [start],
-                    "n_ids": [len(ids)],
+                    "n_ids": [sum(map(len, ids))],
                     "docs": [own.fillna(0).to_numpy("<i8").tobytes()],
                     "missing": [own.isna().to_numpy().tobytes()],
-                    "sizes": [np.array([len(row) for row in rows], "<i8").tobytes()],
-                    "blocks": [range_coder.pack(ids)],
+                    "sizes": [np.concatenate(sizes).tobytes()],
+                    "blocks": [range_coder.pack(np.concatenate(ids))],
                 }
             )
-            start += len(ids)
+
+        held, count = [], 0
+        for rows in encode_batches(texts(), encode):
+            ids = np.concatenate([piece for row in rows for piece in (row, end)])
+            if held and count + len(ids) > RECORD_IDS:
+                yield record(held)
+                start, held, count = start + count, [], 0
+            held.append((keys.pop(0), np.array([len(row) + 1 for row in rows], "<i8"), ids))
+            count += len(ids)
+        if held:
+            yield record(held)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(write, RECORD).write.parquet(path)
@@ -110,4 +122,5 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     rows = records.mapInPandas(read, "part int, doc_id long, start long, ids binary")
-    return rows.join(parts, "part").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "ids")
+    # The parts are few; without a broadcast, all ids would be shuffled to meet them.
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "ids")
